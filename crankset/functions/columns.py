@@ -75,7 +75,7 @@ def like_literal(col: Column, text: str, escape: str = "\\") -> Column:
     """
     escaped = (text.replace(escape, escape + escape)
                .replace("%", escape + "%").replace("_", escape + "_"))
-    return col.like(f"%{escaped}%", escapeChar=escape)
+    return F.like(col, F.lit(f"%{escaped}%"), F.lit(escape))
 
 
 def digits_only(col: Column) -> Column:

@@ -19,24 +19,13 @@ from pyspark.sql import functions as F
 
 from crankset.functions.columns import (REVENUE_TYPE, full_name, net_amount,
                                         revenue_sum, round_half_up, year_range)
+from crankset.operators.revenue import orders_with_totals
 from crankset.sources.tables import Tables
 
 # Line revenue in SQL, exact decimal: quantity * list_price * (1 - discount).
 LINE_REVENUE_SQL = "(l.quantity * l.list_price * (1 - l.discount))"
 
 
-def lines_with_orders(t: Tables, order_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Order lines joined to their order (inner), with the line's net revenue.
-
-    Every stored line counts, repeats included.  Only the needed columns are
-    read from either table.
-    """
-    lines = t.order_lines.select("order_id", "product_id", "quantity",
-                                 net_amount().alias("amount"))
-    orders = t.shop_orders.select("order_id", *order_cols)
-    return lines.join(orders, "order_id")
-
-
 # --- counts -----------------------------------------------------------------
 
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +157,7 @@ def high_spending_customers(spark: SparkSession, data_dir: str,
     only then are names attached to the small surviving set.
     """
     t = Tables(spark, data_dir)
-    per_order = (t.order_lines.groupBy("order_id")
-                 .agg(F.sum(net_amount()).alias("amount")))
-    per_customer = (per_order.join(t.shop_orders.select("order_id", "customer_id"), "order_id")
+    per_customer = (orders_with_totals(t.order_lines, t.shop_orders, "customer_id")
                     .groupBy("customer_id")
                     .agg(F.sum("amount").cast(REVENUE_TYPE).alias("total_spent"))
                     .where(F.col("total_spent") > F.lit(threshold)))
@@ -196,7 +183,7 @@ def store_years_above_revenue(spark: SparkSession, data_dir: str,
                               threshold: float = 1000000) -> DataFrame:
     """Store-years whose unrounded net revenue exceeds ``threshold``; rounded last."""
     t = Tables(spark, data_dir)
-    joined = lines_with_orders(t, ("store_id", "order_date"))
+    joined = orders_with_totals(t.order_lines, t.shop_orders, "store_id", "order_date")
     return (joined.groupBy("store_id", F.year("order_date").alias("order_year"))
             .agg(F.sum("amount").alias("raw"))
             .where(F.col("raw") > F.lit(threshold))

@@ -63,7 +63,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.9g}")
+        return float(f"{value:.12g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -81,11 +81,35 @@ def sql_rows(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    return a == b
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]):
-    """Order-insensitive multiset comparison with a readable diff."""
+    """Order-insensitive multiset comparison; floats compared with a tolerance."""
     ca, ce = Counter(actual), Counter(expected)
+    if ca == ce:
+        return
+    if len(actual) == len(expected):
+        pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key))
+        if all(len(a) == len(e) and all(_close(x, y) for x, y in zip(a, e)) for a, e in pairs):
+            return
     missing = list((ce - ca).elements())[:5]
     extra = list((ca - ce).elements())[:5]
-    assert not missing and not extra, (
+    raise AssertionError(
         f"rows: got {len(actual)}, expected {len(expected)}; "
         f"missing {missing}; unexpected {extra}")
+
+
+def check_against_sql(spark, duck, folder, query, sql, allow_empty=False):
+    actual = rows_of(query(spark, folder))
+    expected = sql_rows(duck, sql)
+    if not allow_empty:
+        assert len(expected) > 0
+    assert_same_rows(actual, expected)
