@@ -3,8 +3,9 @@ small table set with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from crankset.plans import (catalog_queries as cq, join_queries as jq, price_analytics as pa,
-                            revenue_cubes as rc)
+from crankset.plans import (catalog_queries as cq, join_queries as jq, labels_views as lv,
+                            price_analytics as pa, rankings as rk, revenue_cubes as rc,
+                            subqueries as sq)
 from tests.conftest import check_against_sql, duck_for
 
 CASES = [
@@ -62,3 +63,58 @@ def odd_duck(odd_dir):
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd_duck, odd_dir, query, sql):
     check_against_sql(spark, odd_duck, odd_dir, query, sql, allow_empty=True)
+
+
+SUBQUERY_CASES = [
+    (sq.orders_of_city_customers, sq.ORDERS_OF_CITY_CUSTOMERS_SQL),
+    (sq.products_in_named_categories, sq.PRODUCTS_IN_NAMED_CATEGORIES_SQL),
+    (sq.customers_without_orders, sq.CUSTOMERS_WITHOUT_ORDERS_SQL),
+    (sq.recent_buyers_exists, sq.RECENT_BUYERS_EXISTS_SQL),
+    (sq.products_above_all_charged, sq.PRODUCTS_ABOVE_ALL_CHARGED_SQL),
+    (sq.contact_union, sq.CONTACT_UNION_SQL),
+    (sq.people_union_all, sq.PEOPLE_UNION_ALL_SQL),
+    (sq.states_with_store_and_customer, sq.STATES_WITH_STORE_AND_CUSTOMER_SQL),
+    (sq.stores_without_orders_in_year, sq.STORES_WITHOUT_ORDERS_IN_YEAR_SQL),
+    (sq.staff_above_mean_orders, sq.STAFF_ABOVE_MEAN_ORDERS_SQL),
+    (sq.staff_hierarchy, sq.STAFF_HIERARCHY_SQL),
+]
+SUB_IDS = [c[0].__name__ for c in SUBQUERY_CASES]
+
+
+@pytest.mark.parametrize("query,sql", SUBQUERY_CASES, ids=SUB_IDS)
+def test_subqueries_match_sql(spark, duck, sf_dir, query, sql):
+    check_against_sql(spark, duck, sf_dir, query, sql, allow_empty=True)
+
+
+@pytest.mark.parametrize("query,sql", SUBQUERY_CASES, ids=SUB_IDS)
+def test_subqueries_match_sql_on_odd_rows(spark, odd_duck, odd_dir, query, sql):
+    check_against_sql(spark, odd_duck, odd_dir, query, sql, allow_empty=True)
+
+
+MORE_CASES = [
+    (lv.shipping_speed_bands, lv.SHIPPING_SPEED_BANDS_SQL),
+    (lv.stock_status_bands, lv.STOCK_STATUS_BANDS_SQL),
+    (lv.contact_fallback, lv.CONTACT_FALLBACK_SQL),
+    (lv.open_orders_view, lv.OPEN_ORDERS_VIEW_SQL),
+    (lv.inventory_view, lv.INVENTORY_VIEW_SQL),
+    (rk.customer_first_order, rk.CUSTOMER_FIRST_ORDER_SQL),
+    (rk.running_store_revenue, rk.RUNNING_STORE_REVENUE_SQL),
+    (rk.top_products_per_store, rk.TOP_PRODUCTS_PER_STORE_SQL),
+    (rk.duplicate_customers, rk.DUPLICATE_CUSTOMERS_SQL),
+    (rk.monthly_sales_change, rk.MONTHLY_SALES_CHANGE_SQL),
+    (rk.top_spenders_per_month, rk.TOP_SPENDERS_PER_MONTH_SQL),
+    (rk.top_growth_products, rk.TOP_GROWTH_PRODUCTS_SQL),
+    (rk.top_trend_products, rk.TOP_TREND_PRODUCTS_SQL),
+    (rk.revenue_outlier_days, rk.REVENUE_OUTLIER_DAYS_SQL),
+]
+MORE_IDS = [c[0].__name__ for c in MORE_CASES]
+
+
+@pytest.mark.parametrize("query,sql", MORE_CASES, ids=MORE_IDS)
+def test_windows_and_labels_match_sql(spark, duck, sf_dir, query, sql):
+    check_against_sql(spark, duck, sf_dir, query, sql, allow_empty=True)
+
+
+@pytest.mark.parametrize("query,sql", MORE_CASES, ids=MORE_IDS)
+def test_windows_and_labels_match_sql_on_odd_rows(spark, odd_duck, odd_dir, query, sql):
+    check_against_sql(spark, odd_duck, odd_dir, query, sql, allow_empty=True)
