@@ -7,7 +7,7 @@ routed to a quarantine with a reason.  JSON is parsed with ``from_json``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An ISO-8601 instant in UTC: date, 'T', time with optional fraction, then Z
@@ -36,15 +36,21 @@ TICK_BODY_SCHEMA = "sym string, px double, qty bigint, ts string, venue string"
 TICK_REASONS = ("bad_json", "bad_symbol", "bad_price", "bad_qty", "bad_time")
 
 
-def parse_tick(body: Column) -> Column:
-    """Struct of typed tick fields plus ``reason`` (first failing check or null)."""
-    fields = F.from_json(body, TICK_BODY_SCHEMA)
-    event_time = iso_utc_instant(fields["ts"])
-    reason = (F.when(~parses_as_object(body), "bad_json")
-              .when(fields["sym"].isNull() | ~json_string_field(body, "sym"), "bad_symbol")
-              .when(fields["px"].isNull(), "bad_price")
-              .when(fields["qty"].isNull(), "bad_qty")
-              .when(event_time.isNull(), "bad_time"))
-    return F.struct(fields["sym"].alias("symbol"), fields["px"].alias("price"),
-                    fields["qty"].alias("qty"), event_time.alias("event_time"),
-                    fields["venue"].alias("venue"), reason.alias("reason"))
+def parse_tick_fields(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add the typed tick fields and ``reason`` (first failing check or null).
+
+    The JSON is parsed once, in its own projection; the checks then read the
+    parsed columns.  (Inside CASE branches Spark would not share one parse.)
+    """
+    parsed = df.select("*", F.from_json(F.col(body), TICK_BODY_SCHEMA).alias("__f"),
+                       parses_as_object(F.col(body)).alias("__obj"),
+                       json_string_field(F.col(body), "sym").alias("__sym_is_text"))
+    timed = parsed.select("*", iso_utc_instant(F.col("__f.ts")).alias("event_time"))
+    reason = (F.when(~F.col("__obj"), "bad_json")
+              .when(F.col("__f.sym").isNull() | ~F.col("__sym_is_text"), "bad_symbol")
+              .when(F.col("__f.px").isNull(), "bad_price")
+              .when(F.col("__f.qty").isNull(), "bad_qty")
+              .when(F.col("event_time").isNull(), "bad_time"))
+    return timed.select(*df.columns, F.col("__f.sym").alias("symbol"),
+                        F.col("__f.px").alias("price"), F.col("__f.qty").alias("qty"),
+                        "event_time", F.col("__f.venue").alias("venue"), reason.alias("reason"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crankset.operators.relational import spread
+
 WEATHER_BODY_SCHEMA = ("station string, lat double, lon double, tz string, "
                        "hourly struct<time: array<string>, temp_c: array<double>, "
                        "precip_mm: array<double>>")
@@ -30,7 +32,7 @@ def judge_weather(payloads: DataFrame) -> DataFrame:
                                                             F.col("status_code").cast("string")))
               .when(F.from_json("body", "map<string,string>").isNull(), "bad_json")
               .when(~arrays_ok, "bad_arrays"))
-    return (payloads.where(F.col("source") == "weather")
+    return (spread(payloads.where(F.col("source") == "weather"))
             .select("payload_id", "request_key", "requested_for", "fetched_at", "status_code",
                     "body", hourly.alias("hourly"), reason.alias("reason")))
 
@@ -59,7 +61,7 @@ def judge_fx(payloads: DataFrame) -> DataFrame:
                                                             F.col("status_code").cast("string")))
               .when(F.from_json("body", "map<string,string>").isNull(), "bad_json")
               .when(body["rates"].isNull(), "no_rates"))
-    return (payloads.where(F.col("source") == "fx")
+    return (spread(payloads.where(F.col("source") == "fx"))
             .select("payload_id", "request_key", "requested_for", "fetched_at", "status_code",
                     "body", body["rates"].alias("rates"), reason.alias("reason")))
 

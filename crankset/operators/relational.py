@@ -78,3 +78,16 @@ def union_all(*frames: DataFrame) -> DataFrame:
     for other in frames[1:]:
         out = out.union(other)
     return out
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than cores over all cores.
+
+    Used before CPU-heavy per-row work (JSON or HTML parsing).  A large input
+    already has many splits and is returned unchanged, so this adds a
+    shuffle only where the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

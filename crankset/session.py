@@ -36,6 +36,10 @@ def build_session(master: str = "local[*]", app_name: str = "crankset",
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        # One JVM: listing partition folders in the driver beats launching a
+        # Spark job with one task per folder.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crankset.operators.relational import spread
+
 # Text of the first <title> element (tags in any case, across lines).
 TITLE_PATTERN = r"(?is)<title>(.*?)</title>"
 # An href attribute of an <a> tag with its quoted value (double or single quotes).
@@ -26,7 +28,7 @@ def page_links(pages: DataFrame, key: str = "page_id", html: str = "html") -> Da
     and a null link.  Links are taken verbatim, in document order."""
     quoted = F.regexp_extract_all(F.col(html), F.lit(HREF_PATTERN), F.lit(1))
     links = F.transform(quoted, lambda q: F.substring(q, 2, F.length(q) - 2))
-    exploded = pages.select(key, page_title(html).alias("title"),
-                            F.posexplode_outer(links).alias("pos", "link"))
+    exploded = spread(pages).select(key, page_title(html).alias("title"),
+                                    F.posexplode_outer(links).alias("pos", "link"))
     return exploded.select(key, F.coalesce(F.col("pos") + 1, F.lit(0)).cast("int")
                            .alias("position"), "title", "link")

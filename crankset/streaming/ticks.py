@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crankset.functions.parsing import parse_tick
+from crankset.functions.parsing import parse_tick_fields
+from crankset.operators.relational import spread
 from crankset.operators.windows import chunked_running_max
 
 KEPT_COLUMNS = ["msg_id", "symbol", "price", "qty", "event_time", "venue", "arrived_at"]
@@ -37,9 +38,7 @@ KEPT_COLUMNS = ["msg_id", "symbol", "price", "qty", "event_time", "venue", "arri
 
 def typed_ticks(raw: DataFrame) -> DataFrame:
     """Raw messages with typed fields and ``reason`` (null when valid)."""
-    return raw.select("msg_id", "body", "arrived_at", parse_tick(F.col("body")).alias("t")).select(
-        "msg_id", "body", "arrived_at", "t.symbol", "t.price", "t.qty", "t.event_time",
-        "t.venue", "t.reason")
+    return parse_tick_fields(spread(raw.select("msg_id", "body", "arrived_at")))
 
 
 def first_copies(valid: DataFrame) -> DataFrame:
