@@ -91,3 +91,22 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def left_join_small_preserved(small: DataFrame, big: DataFrame, key: str) -> DataFrame:
+    """``small LEFT JOIN big USING (key)`` when ``small`` is the small side.
+
+    A left join must preserve ``small``, so Spark can neither broadcast it nor
+    split a hot key of ``big``.  Written instead as ``big`` inner-joined to
+    ``small`` (the small side broadcast from its measured size, ``big`` read
+    once without a shuffle) plus the ``small`` rows whose key never occurs in
+    ``big`` (an anti join against ``big``'s distinct keys, pre-aggregated).
+    Rows and null padding are the same as the left join's.
+    """
+    matched = small.join(big, key)
+    big_keys = big.select(key).where(F.col(key).isNotNull()).distinct()
+    missing = small.join(big_keys, key, "left_anti")
+    for name, dtype in big.dtypes:
+        if name != key:
+            missing = missing.withColumn(name, F.lit(None).cast(dtype))
+    return matched.unionByName(missing)

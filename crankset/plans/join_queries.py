@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankset.functions.columns import full_name
+from crankset.operators.relational import left_join_small_preserved
 from crankset.sources.tables import Tables
 
 
@@ -67,13 +68,13 @@ ORDER BY b.brand_name, p.product_name
 def products_with_sales_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with each line that sold it; unsold products padded with nulls.
 
-    The products side is small, so the outer join is planned as a broadcast
-    hash join over the lines, which stream through once.
+    The lines stream past the broadcast products (no shuffle, so the hot
+    product is no problem); unsold products come from an anti join.
     """
     t = Tables(spark, data_dir)
     lines = t.order_lines.select("product_id", "order_id", "item_id")
-    return (t.products.select("product_id", "product_name")
-            .join(lines, "product_id", "left")
+    return (left_join_small_preserved(t.products.select("product_id", "product_name"),
+                                      lines, "product_id")
             .select("product_name", "order_id", "item_id")
             .orderBy(F.asc_nulls_first("order_id"), "item_id"))
 
@@ -99,10 +100,12 @@ LEFT JOIN order_lines l ON p.product_id = l.product_id WHERE l.product_id IS NUL
 
 
 def stores_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store with its orders; stores without orders padded with nulls
+    (orders stream past the broadcast stores, so store 1's volume stays spread)."""
     t = Tables(spark, data_dir)
     orders = t.shop_orders.select("store_id", "order_id", "order_date")
-    return (t.stores.select("store_id", "store_name")
-            .join(orders, "store_id", "left")
+    return (left_join_small_preserved(t.stores.select("store_id", "store_name"), orders,
+                                      "store_id")
             .select("store_name", "store_id", "order_id", "order_date")
             .orderBy("store_id", "order_id"))
 
@@ -169,13 +172,25 @@ ORDER BY o.order_date, full_name
 
 
 def orders_customers_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full outer join of orders and customers for reconciliation."""
+    """Full outer join of orders and customers for reconciliation.
+
+    Written as (orders left join customers) plus (customers with no order):
+    a left join can have a hot customer's orders split over several tasks by
+    adaptive skew handling, which a full outer join cannot; the second part
+    anti-joins against the distinct ordering customers (pre-aggregated).
+    """
     t = Tables(spark, data_dir)
-    orders = t.shop_orders.select(F.col("customer_id").alias("o_cust"), "order_id")
     people = t.shoppers.select(F.col("customer_id").alias("c_cust"))
-    return (orders.join(people, F.col("o_cust") == F.col("c_cust"), "full")
-            .select(F.coalesce("o_cust", "c_cust").alias("customer_id"), "order_id",
-                    F.col("c_cust").isNotNull().alias("known_customer")))
+    orders = t.shop_orders.select("customer_id", "order_id")
+    matched = (orders.join(people, orders["customer_id"] == people["c_cust"], "left")
+               .select("customer_id", "order_id",
+                       F.col("c_cust").isNotNull().alias("known_customer")))
+    ordering = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    idle = (people.join(ordering, people["c_cust"] == ordering["customer_id"], "left_anti")
+            .select(F.col("c_cust").alias("customer_id"),
+                    F.lit(None).cast("bigint").alias("order_id"),
+                    F.lit(True).alias("known_customer")))
+    return matched.unionByName(idle)
 
 
 ORDERS_CUSTOMERS_FULL_JOIN_SQL = """

@@ -100,12 +100,16 @@ WHERE year(order_date) = 2017 GROUP BY customer_id HAVING COUNT(*) >= 2
 
 
 def orders_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per customer city, cities compared exactly as stored."""
+    """Orders per customer city, cities compared exactly as stored.
+
+    Orders are counted per customer first, so the join with the shoppers
+    carries one row per customer whatever a hot customer's order count.
+    """
     t = Tables(spark, data_dir)
-    orders = t.shop_orders.select("customer_id")
+    per_customer = t.shop_orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     shoppers = t.shoppers.select("customer_id", "city")
-    return (orders.join(shoppers, "customer_id")
-            .groupBy("city").agg(F.count("*").alias("total_orders"))
+    return (per_customer.join(shoppers, "customer_id")
+            .groupBy("city").agg(F.sum("n").alias("total_orders"))
             .orderBy(F.desc("total_orders"), "city"))
 
 
