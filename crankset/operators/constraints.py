@@ -3,7 +3,7 @@
 Parquet tables do not enforce keys, NOT NULL or CHECK rules, so each rule
 is a check over a DataFrame: row rules are one projection, key rules one
 aggregation, reference rules one join against the parent's distinct keys.
-``judge`` applies an ordered rule list and names the first rule each row
+``check_rules`` applies an ordered rule list and names the first rule each row
 breaks.  As in SQL, only a FALSE check fails; an unknown (null) one passes.
 """
 
@@ -48,7 +48,7 @@ def _fails(rule: Rule, flag: str | None) -> Column:
     raise ValueError(f"unknown rule kind {rule.kind}")
 
 
-def judge(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def check_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``reason``: the name of the first rule the row fails, else null.
 
     Key repeats are found with one grouped count per unique rule; references
@@ -92,7 +92,7 @@ def judge(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def violations(df: DataFrame, rule: Rule) -> DataFrame:
     """Rows of ``df`` that break one rule."""
-    return judge(df, [rule]).where(F.col("reason").isNotNull()).drop("reason")
+    return check_rules(df, [rule]).where(F.col("reason").isNotNull()).drop("reason")
 
 
 def unique_violations(df: DataFrame, columns: Sequence[str], nulls_equal: bool = False
@@ -141,8 +141,8 @@ class RuleBook:
         return broken
 
     def check(self, batch: DataFrame) -> DataFrame:
-        """Judge a batch against every active rule."""
+        """Check a batch against every active rule."""
         rules = [Rule(r["name"], "check", predicate=r["predicate"]) for r in self.active()]
         if not rules:
             return batch.withColumn("reason", F.lit(None).cast("string"))
-        return judge(batch, rules)
+        return check_rules(batch, rules)

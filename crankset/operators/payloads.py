@@ -19,7 +19,7 @@ WEATHER_BODY_SCHEMA = ("station string, lat double, lon double, tz string, "
 FX_BODY_SCHEMA = "base string, date string, rates map<string, double>"
 
 
-def judge_weather(payloads: DataFrame) -> DataFrame:
+def screen_weather(payloads: DataFrame) -> DataFrame:
     """Weather payloads with the parsed ``hourly`` arrays and a ``reason`` that
     is null for good payloads."""
     body = F.from_json("body", WEATHER_BODY_SCHEMA)
@@ -37,10 +37,10 @@ def judge_weather(payloads: DataFrame) -> DataFrame:
                     "body", hourly.alias("hourly"), reason.alias("reason")))
 
 
-def weather_rows(judged: DataFrame) -> DataFrame:
+def weather_rows(checked: DataFrame) -> DataFrame:
     """One row per station and hour from the latest good payload of each
     (station, day) request."""
-    good = judged.where(F.col("reason").isNull())
+    good = checked.where(F.col("reason").isNull())
     latest = (good.groupBy("request_key", "requested_for")
               .agg(F.max(F.struct("fetched_at", "payload_id", "hourly")).alias("w")))
     points = latest.select(F.col("request_key").alias("station"),
@@ -55,7 +55,7 @@ def weather_rows(judged: DataFrame) -> DataFrame:
         F.substring(obs_text, 1, 10).cast("date").alias("obs_date"))
 
 
-def judge_fx(payloads: DataFrame) -> DataFrame:
+def screen_fx(payloads: DataFrame) -> DataFrame:
     body = F.from_json("body", FX_BODY_SCHEMA)
     reason = (F.when(F.col("status_code") != 200, F.concat(F.lit("http_"),
                                                             F.col("status_code").cast("string")))
@@ -66,9 +66,9 @@ def judge_fx(payloads: DataFrame) -> DataFrame:
                     "body", body["rates"].alias("rates"), reason.alias("reason")))
 
 
-def fx_candidates(judged: DataFrame) -> DataFrame:
+def fx_candidates(checked: DataFrame) -> DataFrame:
     """One candidate rate per good payload and quote currency; null rates dropped."""
-    good = judged.where(F.col("reason").isNull())
+    good = checked.where(F.col("reason").isNull())
     return (good.select(F.col("request_key").alias("base"), F.col("requested_for")
                         .alias("rate_date"), "fetched_at", "payload_id",
                         F.explode("rates").alias("quote", "rate"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankset.operators.constraints import Rule, RuleBook, judge, unique_violations
+from crankset.operators.constraints import Rule, RuleBook, check_rules, unique_violations
 from crankset.operators.mutations import (cascade_delete, delete_rows, merge_rows,
                                           update_rows, write_snapshot)
 from crankset.session import new_work_dir
@@ -236,15 +236,15 @@ def order_rules(t: Tables) -> list[Rule]:
 def orders_insert_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a batch of orders; append accepted rows, keep rejects with a reason."""
     t = Tables(spark, data_dir)
-    judged = judge(t.shop_orders, order_rules(t))
+    checked = check_rules(t.shop_orders, order_rules(t))
     folder = new_work_dir(spark, "orders_insert")
-    judged.cache()
+    checked.cache()
     try:
-        (judged.where(F.col("reason").isNull()).drop("reason")
+        (checked.where(F.col("reason").isNull()).drop("reason")
          .write.mode("append").parquet(f"{folder}/orders"))
-        judged.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/rejected")
+        checked.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/rejected")
     finally:
-        judged.unpersist()
+        checked.unpersist()
     accepted = spark.read.parquet(f"{folder}/orders").select(
         "order_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
     rejected = spark.read.parquet(f"{folder}/rejected").select(
@@ -281,28 +281,28 @@ LOYALTY_CANDIDATES = [
 LOYALTY_TIERS = ("Bronze", "Silver", "Gold")
 
 
-def judge_sequential_inserts(candidates: DataFrame, order: str, key: str,
+def check_sequential_inserts(candidates: DataFrame, order: str, key: str,
                              row_rules: list[Rule]) -> DataFrame:
-    """Judge inserts as if run one statement at a time in ``order``.
+    """Check inserts as if run one statement at a time in ``order``.
 
     A candidate breaks the key when an earlier candidate with the same key
     was accepted; the first candidate of a key that passes the row rules is
     the accepted one.  Computed with one grouped minimum per key.
     """
-    judged = judge(candidates, row_rules).withColumnRenamed("reason", "__row_reason")
-    first_ok = (judged.where(F.col("__row_reason").isNull())
+    checked = check_rules(candidates, row_rules).withColumnRenamed("reason", "__row_reason")
+    first_ok = (checked.where(F.col("__row_reason").isNull())
                 .groupBy(key).agg(F.min(order).alias("__first_ok")))
-    out = judged.join(first_ok, key, "left")
+    out = checked.join(first_ok, key, "left")
     reason = (F.when(F.col("__first_ok") < F.col(order), F.lit("duplicate_key"))
               .otherwise(F.col("__row_reason")))
     return out.withColumn("reason", reason).drop("__row_reason", "__first_ok")
 
 
 def run_loyalty_inserts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Judge the loyalty-card inserts, store the accepted cards, then delete
+    """Check the loyalty-card inserts, store the accepted cards, then delete
     customer 1 with a cascade to their cards.
 
-    Returns the judged attempts and the card table after the delete.
+    Returns the checked attempts and the card table after the delete.
     """
     t = Tables(spark, data_dir)
     schema = ("attempt int, card_number int, customer_id bigint, points int, tier string, "
@@ -318,13 +318,13 @@ def run_loyalty_inserts(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
         Rule("customer_fk", "reference", ("customer_id",), parent=t.shoppers,
              parent_columns=("customer_id",)),
     ]
-    judged = judge_sequential_inserts(candidates, "attempt", "card_number", rules)
-    cards = write_snapshot(judged.where(F.col("reason").isNull())
+    checked = check_sequential_inserts(candidates, "attempt", "card_number", rules)
+    cards = write_snapshot(checked.where(F.col("reason").isNull())
                            .drop("reason", "attempt"), "loyalty_cards")
     after_delete = cascade_delete(t.shoppers, t.shoppers.where(F.col("customer_id") == 1),
                                   "customer_id", [(cards, "customer_id", None)])[1][0]
     final_cards = write_snapshot(after_delete, "loyalty_cards")
-    attempts = judged.select("attempt", "card_number",
+    attempts = checked.select("attempt", "card_number",
                              F.col("reason").isNull().alias("accepted"), "reason")
     return attempts.orderBy("attempt"), final_cards
 

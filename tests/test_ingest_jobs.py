@@ -190,8 +190,8 @@ def test_fx_load_matches_python(spark, folder):
 
 
 def test_fx_upsert_is_idempotent(spark, sf_dir):
-    from crankset.operators.payloads import fx_candidates, judge_fx, upsert_rates
-    cands = fx_candidates(judge_fx(spark.read.parquet(f"{sf_dir}/api_payloads.parquet")))
+    from crankset.operators.payloads import fx_candidates, screen_fx, upsert_rates
+    cands = fx_candidates(screen_fx(spark.read.parquet(f"{sf_dir}/api_payloads.parquet")))
     once = upsert_rates(None, cands)
     assert_same_rows(rows_of(upsert_rates(once, cands)), rows_of(once))
 

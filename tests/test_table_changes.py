@@ -47,8 +47,8 @@ def test_shipping_rule_recorded_only_without_violations(spark, sf_dir, tmp_path)
     assert book.add(clean, "chk_ship_date", "shipped_date IS NULL OR shipped_date >= order_date"
                     ).count() == 0
     assert [r["name"] for r in book.active()] == ["chk_ship_date"]
-    judged = book.check(orders)
-    assert judged.where(F.col("reason") == "chk_ship_date").count() == broken.count()
+    checked = book.check(orders)
+    assert checked.where(F.col("reason") == "chk_ship_date").count() == broken.count()
 
 
 def test_merge_refuses_repeated_source_keys(spark):
