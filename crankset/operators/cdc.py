@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crankset.operators.windows import chunked_row_number, with_neighbour
+
 TRACKED = ("first_name", "last_name", "email", "phone", "city", "state")
 
 
@@ -75,26 +77,33 @@ def type2_history(base: DataFrame, changes: DataFrame, key: str, values: Sequenc
     key in (seq, change_id) order: an insert or update that repeats the open
     version's values is a no-op; otherwise it closes the open version and
     opens a new one; a delete closes the open version.
+
+    Events are numbered per key with the chunked row number and compared
+    with their neighbours through self joins on (key, row), so a key with a
+    very long change history is still spread over many tasks.
     """
     values = list(values)
+    first = F.lit(-(2 ** 62)).cast("bigint")
     events = (base.select(key, *values, F.lit(None).cast("timestamp").alias(ts),
                           F.lit("B").alias("op"), F.lit(None).cast("bigint").alias("seq"),
-                          F.lit(None).cast("bigint").alias("change_id"), F.lit(0).alias("__src"))
+                          F.lit(None).cast("bigint").alias("change_id"),
+                          first.alias("__ord"))
               .unionByName(changes.select(key, *values, ts, "op", "seq", "change_id",
-                                          F.lit(1).alias("__src"))))
-    order = Window.partitionBy(key).orderBy("__src", "seq", "change_id")
-    prev = events.select("*", F.lag("op").over(order).alias("__prev_op"),
-                         *[F.lag(c).over(order).alias(f"__prev_{c}") for c in values])
+                                          F.col("seq").alias("__ord"))))
+    numbered = chunked_row_number(events, [key], "__ord", ["change_id"])
+    prev = with_neighbour(numbered, [key], "__row", ["op", *values], -1, "__prev_")
     is_open = F.col("__prev_op").isNotNull() & (F.col("__prev_op") != "D")
     upsert = F.col("op").isin("B", "I", "U")
     effective = (F.col("op") == "B") | (upsert & ~(is_open & _same(values, "__prev_"))) | (
         (F.col("op") == "D") & is_open)
-    kept = prev.where(effective).drop(*[c for c in prev.columns if c.startswith("__prev_")])
-    following = F.lead(ts).over(order)
-    versions = (kept.withColumn("valid_to", following)
-                .where(F.col("op") != "D")
-                .withColumn("version", F.row_number().over(order).cast("int")))
-    return versions.select(key, "version", *values, F.col(ts).alias("valid_from"), "valid_to",
+    kept = (prev.where(effective)
+            .drop("__row", *[c for c in prev.columns if c.startswith("__prev_")]))
+    kept = chunked_row_number(kept, [key], "__ord", ["change_id"])
+    closed = with_neighbour(kept, [key], "__row", [ts], 1, "__next_")
+    versions = closed.where(F.col("op") != "D").withColumnRenamed(f"__next_{ts}", "valid_to")
+    versions = chunked_row_number(versions.drop("__row"), [key], "__ord", ["change_id"])
+    return versions.select(key, F.col("__row").cast("int").alias("version"), *values,
+                           F.col(ts).alias("valid_from"), "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))
 
 

@@ -26,9 +26,10 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def chunked_row_number(df: DataFrame, keys: Sequence[str], order: str,
+                       tie_breakers: Sequence[str] = (),
                        chunk_width: int = 1 << 16) -> DataFrame:
     """Return ``df`` with ``__row`` = row number of each row within its key
-    group, ordered by the integer column ``order`` (unique within a group).
+    group, ordered by the integer column ``order`` and then ``tie_breakers``.
 
     Keys are compared null-safe (a null key is a group of its own).
     Every task handles at most ``chunk_width`` consecutive ``order`` values of
@@ -42,13 +43,27 @@ def chunked_row_number(df: DataFrame, keys: Sequence[str], order: str,
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = sizes.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            F.col("__chunk").alias("__r___chunk"), before.alias("__offset"))
-    local = F.row_number().over(Window.partitionBy(*keys, "__chunk").orderBy(order))
+    local = F.row_number().over(Window.partitionBy(*keys, "__chunk")
+                                .orderBy(order, *tie_breakers))
     numbered = chunked.withColumn("__local", local)
     joined = _null_safe_join(numbered, offsets, keys + ["__chunk"])
-    return (joined.withColumn("__row", (F.col("__offset") + F.col("__local")).cast("int"))
+    return (joined.withColumn("__row", (F.col("__offset") + F.col("__local")).cast("long"))
             .drop("__chunk", "__local", "__offset"))
 
 
+def with_neighbour(df: DataFrame, keys: Sequence[str], row: str, columns: Sequence[str],
+                   step: int, prefix: str) -> DataFrame:
+    """Add the ``columns`` of the row ``step`` positions away in the same key
+    (``step = -1``: previous, ``1``: next), as ``prefix + column``.
+
+    A self join on (keys, row number): rows of one key spread over tasks by
+    their row number, unlike ``lag``/``lead`` over a window of the key.
+    """
+    other = df.select(*keys, (F.col(row) - step).alias(row),
+                      *[F.col(c).alias(prefix + c) for c in columns])
+    return df.join(other, list(keys) + [row], "left")
+
+
 def chunked_running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column | str,
                         out: str, chunk_width: int, include_current: bool = False) -> DataFrame:
     """Add ``out`` = max of ``value`` over earlier rows of the same key in
