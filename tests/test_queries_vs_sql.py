@@ -4,8 +4,8 @@ small table set with nulls, repeated rows and repeated keys."""
 import pytest
 
 from crankset.plans import (catalog_queries as cq, join_queries as jq, labels_views as lv,
-                            price_analytics as pa, rankings as rk, revenue_cubes as rc,
-                            subqueries as sq)
+                            price_analytics as pa, rankings as rk, retention as rt,
+                            revenue_cubes as rc, subqueries as sq)
 from tests.conftest import check_against_sql, duck_for
 
 CASES = [
@@ -118,3 +118,15 @@ def test_windows_and_labels_match_sql(spark, duck, sf_dir, query, sql):
 @pytest.mark.parametrize("query,sql", MORE_CASES, ids=MORE_IDS)
 def test_windows_and_labels_match_sql_on_odd_rows(spark, odd_duck, odd_dir, query, sql):
     check_against_sql(spark, odd_duck, odd_dir, query, sql, allow_empty=True)
+
+
+ADDED_CASES = [
+    (rt.customer_retention_cohorts, rt.CUSTOMER_RETENTION_COHORTS_SQL),
+    (rt.stock_cover_days, rt.STOCK_COVER_DAYS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ADDED_CASES, ids=[c[0].__name__ for c in ADDED_CASES])
+def test_added_queries_match_sql(spark, duck, sf_dir, odd_duck, odd_dir, query, sql):
+    check_against_sql(spark, duck, sf_dir, query, sql)
+    check_against_sql(spark, odd_duck, odd_dir, query, sql, allow_empty=True)
