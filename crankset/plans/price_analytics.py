@@ -140,8 +140,8 @@ WITH binned AS (
   FROM products WHERE list_price IS NOT NULL),
 bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(0, 12))
 SELECT b.bin,
-       CASE WHEN b.bin = 0 THEN NULL ELSE (b.bin - 1) * 500.0 END AS bin_lo,
-       CASE WHEN b.bin = 11 THEN NULL ELSE b.bin * 500.0 END AS bin_hi,
+       CAST(CASE WHEN b.bin = 0 THEN NULL ELSE (b.bin - 1) * 500 END AS DOUBLE) AS bin_lo,
+       CAST(CASE WHEN b.bin = 11 THEN NULL ELSE b.bin * 500 END AS DOUBLE) AS bin_hi,
        COUNT(x.bin) AS products
 FROM bins b LEFT JOIN binned x ON b.bin = x.bin GROUP BY b.bin
 """

@@ -88,7 +88,7 @@ def top_products_per_store(spark: SparkSession, data_dir: str, n: int = 2) -> Da
 
 TOP_PRODUCTS_PER_STORE_SQL = """
 SELECT store_id, product_id, total_quantity, CAST(sales_rank AS INTEGER) AS sales_rank FROM (
-  SELECT o.store_id, l.product_id, SUM(l.quantity) AS total_quantity,
+  SELECT o.store_id, l.product_id, CAST(SUM(l.quantity) AS BIGINT) AS total_quantity,
          RANK() OVER (PARTITION BY o.store_id ORDER BY SUM(l.quantity) DESC) AS sales_rank
   FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
   GROUP BY o.store_id, l.product_id)
@@ -104,7 +104,7 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = chunked_row_number(shoppers, ["first_name", "last_name", "phone"], "customer_id")
     return (numbered.where(F.col("__row") > 1)
             .select("customer_id", "first_name", "last_name", "phone",
-                    F.col("__row").alias("copy_number")))
+                    F.col("__row").cast("int").alias("copy_number")))
 
 
 DUPLICATE_CUSTOMERS_SQL = """

@@ -85,7 +85,8 @@ sold AS (SELECT o.store_id, l.product_id, SUM(l.quantity) AS units
          WHERE o.order_date > e.d - INTERVAL 90 DAY AND o.order_date <= e.d
          GROUP BY 1, 2)
 SELECT s.store_id, s.product_id, s.quantity,
-       COALESCE(d.units, 0) / 90.0 AS daily_rate,
-       CAST(s.quantity AS DOUBLE) / NULLIF(COALESCE(d.units, 0) / 90.0, 0) AS cover_days
+       CAST(COALESCE(d.units, 0) AS DOUBLE) / 90 AS daily_rate,
+       CAST(s.quantity AS DOUBLE) / NULLIF(CAST(COALESCE(d.units, 0) AS DOUBLE) / 90, 0)
+         AS cover_days
 FROM stocks s LEFT JOIN sold d ON s.store_id = d.store_id AND s.product_id = d.product_id
 """
