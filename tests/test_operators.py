@@ -84,3 +84,20 @@ def test_paging_and_top_percent(spark):
     assert [r.x for r in paginate(df, [F.desc("x")], 2, 10).collect()] == list(range(13, 3, -1))
     assert [r.x for r in paginate(df, [F.desc("x")], 3, 10).collect()] == [3, 2, 1]
     assert [r.x for r in top_percent(df, [F.asc("x")], 5).collect()] == [1, 2]
+
+
+def test_handle_missing_strategies(spark):
+    from crankset.operators.missing import handle_missing
+    df = spark.createDataFrame([("a", 1, 10.0), ("a", 2, None), ("a", 3, 30.0), ("a", 4, None),
+                                ("b", 1, None), ("b", 2, 5.0)], "g string, t long, v double")
+    assert handle_missing(df, ["v"], "drop").count() == 3
+    assert {r.v for r in handle_missing(df, ["v"], "constant", value=0.0).collect()} == \
+        {10.0, 0.0, 30.0, 5.0}
+    means = {(r.g, r.t): r.v for r in handle_missing(df, ["v"], "mean", group_by=["g"]).collect()}
+    assert means[("a", 2)] == 20.0 and means[("b", 1)] == 5.0
+    overall = {(r.g, r.t): r.v for r in handle_missing(df, ["v"], "mean").collect()}
+    assert overall[("a", 2)] == 15.0
+    fwd = {(r.g, r.t): r.v for r in
+           handle_missing(df, ["v"], "forward", group_by=["g"], order_by="t").collect()}
+    assert fwd == {("a", 1): 10.0, ("a", 2): 10.0, ("a", 3): 30.0, ("a", 4): 30.0,
+                   ("b", 1): None, ("b", 2): 5.0}
