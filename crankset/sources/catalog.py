@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def discover_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per (table, column) of every ``TABLE.parquet`` in ``folder``.
+def discover_tables(spark: SparkSession, folder: str,
+                    tables: Sequence[str] | None = None) -> DataFrame:
+    """One row per (table, column) of every ``TABLE.parquet`` in ``folder``
+    (only the named ``tables`` when given).
 
     The file list comes from a metadata-only listing (the file contents are
     never selected), and each table's types from its Parquet footers, so the
@@ -17,6 +21,8 @@ def discover_tables(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for entry in sorted(r.path for r in listing):
         table = entry.rstrip("/").rsplit("/", 1)[-1][: -len(".parquet")]
+        if tables is not None and table not in tables:
+            continue
         schema = spark.read.parquet(entry).schema
         for position, field in enumerate(schema.fields, 1):
             rows.append((table, field.name, position, field.dataType.simpleString()))

@@ -241,3 +241,11 @@ def test_enrich_and_export_matches_sql_and_rates(spark, folder):
         expected.append((day, store, round(float(usd), 4), "EUR", rate,
                          None if conv is None else float(f"{conv:.12g}")))
     assert_same_rows(rows_of(ij.enrich_and_export(spark, folder)), expected)
+
+
+def test_schema_discovery_covers_exactly_the_retail_tables(spark, sf_dir):
+    from crankset.sources.tables import RETAIL_TABLES, SCHEMAS
+    got = ij.schema_discovery(spark, sf_dir)
+    assert {r.table_name for r in got.select("table_name").distinct().collect()} == \
+        set(RETAIL_TABLES)
+    assert got.count() == sum(len(SCHEMAS[t].fields) for t in RETAIL_TABLES)
