@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankset.functions.columns import (REVENUE_TYPE, full_name, net_amount,
+from crankset.functions.columns import (REVENUE_TYPE, full_name,
                                         revenue_sum, round_half_up, year_range)
 from crankset.operators.revenue import orders_with_totals
 from crankset.sources.tables import Tables

@@ -4,7 +4,6 @@ rows."""
 
 import datetime as dt
 import json
-import math
 import os
 import re
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from crankset.plans import sales_reports as sr
 from tests.conftest import assert_same_rows, rows_of, sql_rows
