@@ -1,4 +1,4 @@
-"""Customer retention cohorts and stock cover.
+"""Customer retention cohorts, stock cover and sales-staff performance.
 
 Both start from grouped aggregates (per customer and month, per store and
 product), so hot customers and products are absorbed by partial
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankset.functions.columns import first_of_month
+from crankset.functions.columns import REVENUE_TYPE, first_of_month, full_name
+from crankset.operators.revenue import orders_with_totals
 from crankset.sources.tables import Tables
 
 
@@ -90,3 +91,50 @@ SELECT s.store_id, s.product_id, s.quantity,
          AS cover_days
 FROM stocks s LEFT JOIN sold d ON s.store_id = d.store_id AND s.product_id = d.product_id
 """
+
+
+def store_staff_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, sales person and order year: orders, net revenue, average
+    order value and the person's share of the store's revenue that year.
+
+    Orders without a staff member count under a null staff_id.  Lines are
+    summed per order first; the store-year totals are a second aggregate of
+    the same small table, joined back.
+    """
+    t = Tables(spark, data_dir)
+    per_order = (orders_with_totals(t.order_lines, t.shop_orders, "store_id", "staff_id",
+                                    "order_date")
+                 .withColumn("order_year", F.year("order_date")))
+    per_staff = (per_order.groupBy("store_id", "staff_id", "order_year")
+                 .agg(F.count(F.lit(1)).alias("orders"),
+                      F.sum("amount").cast(REVENUE_TYPE).alias("net_revenue")))
+    per_store = (per_staff.groupBy("store_id", "order_year")
+                 .agg(F.sum("net_revenue").alias("store_revenue")))
+    names = t.staffs.select("staff_id", full_name().alias("staff_name"))
+    return (per_staff.join(per_store, ["store_id", "order_year"])
+            .join(names, "staff_id", "left")
+            .select("store_id", "staff_id", "staff_name", "order_year", "orders", "net_revenue",
+                    (F.col("net_revenue") / F.col("orders")).cast("decimal(38,4)")
+                    .alias("avg_order_value"),
+                    F.try_divide(F.col("net_revenue").cast("double"),
+                                 F.col("store_revenue").cast("double")).alias("revenue_share")))
+
+
+STORE_STAFF_PERFORMANCE_SQL = """
+WITH per_order AS (
+  SELECT o.order_id, o.store_id, o.staff_id, CAST(year(o.order_date) AS INTEGER) AS order_year,
+         SUM(l.quantity * l.list_price * (1 - l.discount)) AS amount
+  FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+  GROUP BY o.order_id, o.store_id, o.staff_id, o.order_date),
+per_staff AS (SELECT store_id, staff_id, order_year, COUNT(*) AS orders,
+                     CAST(SUM(amount) AS DECIMAL(38,4)) AS net_revenue
+              FROM per_order GROUP BY 1, 2, 3),
+per_store AS (SELECT store_id, order_year, SUM(net_revenue) AS store_revenue
+              FROM per_staff GROUP BY 1, 2)
+SELECT p.store_id, p.staff_id, s.first_name || ' ' || s.last_name AS staff_name, p.order_year,
+       p.orders, p.net_revenue,
+       CAST(p.net_revenue / p.orders AS DECIMAL(38,4)) AS avg_order_value,
+       CAST(p.net_revenue AS DOUBLE) / NULLIF(CAST(t.store_revenue AS DOUBLE), 0) AS revenue_share
+FROM per_staff p JOIN per_store t ON p.store_id = t.store_id AND p.order_year = t.order_year
+LEFT JOIN staffs s ON p.staff_id = s.staff_id
+"""

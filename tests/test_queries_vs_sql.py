@@ -123,6 +123,7 @@ def test_windows_and_labels_match_sql_on_odd_rows(spark, odd_duck, odd_dir, quer
 ADDED_CASES = [
     (rt.customer_retention_cohorts, rt.CUSTOMER_RETENTION_COHORTS_SQL),
     (rt.stock_cover_days, rt.STOCK_COVER_DAYS_SQL),
+    (rt.store_staff_performance, rt.STORE_STAFF_PERFORMANCE_SQL),
 ]
 
 
