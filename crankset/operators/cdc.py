@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankset.operators.windows import chunked_row_number, with_neighbour
+from crankset.session import checkpoint_root
 
 TRACKED = ("first_name", "last_name", "email", "phone", "city", "state")
 
@@ -90,7 +91,10 @@ def type2_history(base: DataFrame, changes: DataFrame, key: str, values: Sequenc
                           first.alias("__ord"))
               .unionByName(changes.select(key, *values, ts, "op", "seq", "change_id",
                                           F.col("seq").alias("__ord"))))
-    numbered = chunked_row_number(events, [key], "__ord", ["change_id"])
+    # Each numbered table is read twice (itself and its shifted copy); a
+    # checkpoint to the shared folder materialises it once and ends lineage.
+    checkpoint_root(events.sparkSession)
+    numbered = chunked_row_number(events, [key], "__ord", ["change_id"]).checkpoint(eager=True)
     prev = with_neighbour(numbered, [key], "__row", ["op", *values], -1, "__prev_")
     is_open = F.col("__prev_op").isNotNull() & (F.col("__prev_op") != "D")
     upsert = F.col("op").isin("B", "I", "U")
@@ -98,11 +102,12 @@ def type2_history(base: DataFrame, changes: DataFrame, key: str, values: Sequenc
         (F.col("op") == "D") & is_open)
     kept = (prev.where(effective)
             .drop("__row", *[c for c in prev.columns if c.startswith("__prev_")]))
-    kept = chunked_row_number(kept, [key], "__ord", ["change_id"])
+    kept = chunked_row_number(kept, [key], "__ord", ["change_id"],
+                              prefix_sums={"__version": (F.col("op") != "D").cast("int")}
+                              ).checkpoint(eager=True)
     closed = with_neighbour(kept, [key], "__row", [ts], 1, "__next_")
     versions = closed.where(F.col("op") != "D").withColumnRenamed(f"__next_{ts}", "valid_to")
-    versions = chunked_row_number(versions.drop("__row"), [key], "__ord", ["change_id"])
-    return versions.select(key, F.col("__row").cast("int").alias("version"), *values,
+    return versions.select(key, F.col("__version").cast("int").alias("version"), *values,
                            F.col(ts).alias("valid_from"), "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))
 

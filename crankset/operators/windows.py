@@ -27,28 +27,37 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def chunked_row_number(df: DataFrame, keys: Sequence[str], order: str,
                        tie_breakers: Sequence[str] = (),
-                       chunk_width: int = 1 << 16) -> DataFrame:
+                       chunk_width: int = 1 << 16,
+                       prefix_sums: dict[str, Column] | None = None) -> DataFrame:
     """Return ``df`` with ``__row`` = row number of each row within its key
     group, ordered by the integer column ``order`` and then ``tie_breakers``.
 
-    Keys are compared null-safe (a null key is a group of its own).
-    Every task handles at most ``chunk_width`` consecutive ``order`` values of
-    one key, however large the key is.
+    ``prefix_sums`` maps output names to integer expressions whose running
+    sum (up to and including the row, in the same order) is added as well.
+    Keys are compared null-safe (a null key is a group of its own).  Every
+    task handles at most ``chunk_width`` consecutive ``order`` values of one
+    key, however large the key is.
     """
     keys = list(keys)
+    sums = {"__row": F.lit(1), **(prefix_sums or {})}
     chunked = df.withColumn("__chunk", F.floor(F.col(order) / chunk_width))
-    sizes = chunked.groupBy(*keys, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
-    before = F.coalesce(F.sum("__n").over(
-        Window.partitionBy(*keys).orderBy("__chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chunked = chunked.withColumns({f"__w_{n}": e.cast("long") for n, e in sums.items()})
+    sizes = chunked.groupBy(*keys, "__chunk").agg(
+        *[F.sum(f"__w_{n}").alias(f"__n_{n}") for n in sums])
+    earlier = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = sizes.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           F.col("__chunk").alias("__r___chunk"), before.alias("__offset"))
-    local = F.row_number().over(Window.partitionBy(*keys, "__chunk")
-                                .orderBy(order, *tie_breakers))
-    numbered = chunked.withColumn("__local", local)
+                           F.col("__chunk").alias("__r___chunk"),
+                           *[F.coalesce(F.sum(f"__n_{n}").over(earlier), F.lit(0))
+                             .alias(f"__o_{n}") for n in sums])
+    upto = (Window.partitionBy(*keys, "__chunk").orderBy(order, *tie_breakers)
+            .rowsBetween(Window.unboundedPreceding, 0))
+    numbered = chunked.withColumns({f"__l_{n}": F.sum(f"__w_{n}").over(upto) for n in sums})
     joined = _null_safe_join(numbered, offsets, keys + ["__chunk"])
-    return (joined.withColumn("__row", (F.col("__offset") + F.col("__local")).cast("long"))
-            .drop("__chunk", "__local", "__offset"))
+    joined = joined.withColumns({n: (F.col(f"__o_{n}") + F.col(f"__l_{n}")).cast("long")
+                                 for n in sums})
+    helpers = ["__chunk"] + [f"__{p}_{n}" for n in sums for p in ("w", "l", "o")]
+    return joined.drop(*helpers)
 
 
 def with_neighbour(df: DataFrame, keys: Sequence[str], row: str, columns: Sequence[str],
