@@ -13,6 +13,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,7 +127,7 @@ class RuleBook:
     def active(self) -> list[dict]:
         try:
             rows = self.spark.read.json(self._path()).collect()
-        except Exception:
+        except AnalysisException:
             return []
         return [r.asDict() for r in rows]
 

@@ -13,6 +13,7 @@ to the batch; ``compact`` folds the changelog into a new base.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,7 +58,7 @@ def current_customers(spark: SparkSession, base: DataFrame, changelog_dir: str,
                                      F.lit(None).cast("string").alias("street"),
                                      F.lit(None).cast("string").alias("zip_code"))
         both = base_rows.unionByName(change_rows)
-    except Exception:  # no batch has been written yet
+    except AnalysisException:  # no batch has been written yet
         both = base_rows
     cols = ["op", "street", "zip_code", *TRACKED]
     newest = F.max(F.struct(F.coalesce("seq", F.lit(-(2 ** 62))).alias("s"), "change_id",

@@ -25,6 +25,7 @@ overwrites its own partition); the current result is the newest row per key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,7 +58,7 @@ def kept_ticks(raw: DataFrame) -> DataFrame:
 def _has_rows(spark: SparkSession, path: str, condition) -> bool:
     try:
         return spark.read.parquet(path).where(condition).limit(1).count() > 0
-    except Exception:  # the table folder does not exist yet
+    except AnalysisException:  # the table folder does not exist yet
         return False
 
 
