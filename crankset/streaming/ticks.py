@@ -18,7 +18,9 @@ failure either skips (marker present) or rewrites exactly its own
 partitions: a restart from the checkpoint neither loses nor repeats ticks.
 
 Bars and VWAP are streaming aggregations over event-time windows (state in
-the state store, exactly-once with the checkpoint).  Their ``update`` output
+the state store, exactly-once with the checkpoint) over the tick table read
+as a stream, after ``drop_replayed`` removes copies that a rewritten batch
+could add.  Their ``update`` output
 is written as a changelog partitioned by ``batch_id`` (a replayed batch
 overwrites its own partition); the current result is the newest row per key.
 """
@@ -119,6 +121,15 @@ def read_kept_stream(spark: SparkSession, tick_dir: str, files_per_batch: int |
     return reader.parquet(tick_dir)
 
 
+def drop_replayed(kept_stream: DataFrame, horizon: str = "7 days") -> DataFrame:
+    """Drop second copies of a kept tick (same ``msg_id``) from the tick-table
+    stream.  A batch that is rewritten after a failure produces new files with
+    the same rows; copies are identical, so keeping the first is exact.  The
+    watermark on arrival time bounds the remembered ids to ``horizon``."""
+    return (kept_stream.withWatermark("arrived_at", horizon)
+            .dropDuplicatesWithinWatermark(["msg_id"]))
+
+
 # --- windowed aggregations -------------------------------------------------------------
 
 def bar_aggregates(ticks: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
