@@ -1,4 +1,5 @@
-"""Customer retention cohorts, stock cover and sales-staff performance.
+"""Customer retention cohorts, stock cover, sales-staff performance and late
+shipments.
 
 Both start from grouped aggregates (per customer and month, per store and
 product), so hot customers and products are absorbed by partial
@@ -138,3 +139,28 @@ SELECT p.store_id, p.staff_id, s.first_name || ' ' || s.last_name AS staff_name,
 FROM per_staff p JOIN per_store t ON p.store_id = t.store_id AND p.order_year = t.order_year
 LEFT JOIN staffs s ON p.staff_id = s.staff_id
 """
+
+
+def late_shipments_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and order month: shipped orders, those shipped after their
+    required date, their share, and the mean days late of the late ones.
+
+    One grouped aggregate of conditional counts over the orders scan.
+    """
+    orders = Tables(spark, data_dir).shop_orders.where(F.col("shipped_date").isNotNull())
+    days_late = F.datediff("shipped_date", "required_date")
+    late = F.coalesce(days_late > 0, F.lit(False))
+    return (orders.groupBy("store_id", first_of_month("order_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("shipped"), F.count_if(late).alias("late"),
+                 F.avg(F.when(late, days_late)).alias("mean_days_late"))
+            .withColumn("late_share", F.col("late") / F.col("shipped")))
+
+
+LATE_SHIPMENTS_BY_STORE_SQL = """
+SELECT store_id, CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*) AS shipped,
+       COUNT(*) FILTER (WHERE shipped_date > required_date) AS late,
+       AVG(CASE WHEN shipped_date > required_date
+                THEN date_diff('day', required_date, shipped_date) END) AS mean_days_late,
+       COUNT(*) FILTER (WHERE shipped_date > required_date) / CAST(COUNT(*) AS DOUBLE) AS late_share
+FROM shop_orders WHERE shipped_date IS NOT NULL GROUP BY 1, 2
+"""

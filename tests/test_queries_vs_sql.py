@@ -124,6 +124,7 @@ ADDED_CASES = [
     (rt.customer_retention_cohorts, rt.CUSTOMER_RETENTION_COHORTS_SQL),
     (rt.stock_cover_days, rt.STOCK_COVER_DAYS_SQL),
     (rt.store_staff_performance, rt.STORE_STAFF_PERFORMANCE_SQL),
+    (rt.late_shipments_by_store, rt.LATE_SHIPMENTS_BY_STORE_SQL),
 ]
 
 
