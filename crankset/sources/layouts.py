@@ -23,6 +23,18 @@ def cluster_for_lookup(df: DataFrame, columns: Sequence[str], path: str,
      .write.mode("errorifexists").parquet(path))
 
 
+def for_partitioned_write(df: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows so each value of the partition columns is written by one
+    task and the writer tasks run in parallel.
+
+    The explicit partition count (the session's shuffle partitions) keeps
+    adaptive execution from coalescing a small shuffle into one task that
+    would then write every folder in sequence.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *columns).sortWithinPartitions(*columns)
+
+
 def month_key(date_col: str) -> Column:
     """Partition value for a date: its month as 'yyyy-MM'."""
     return F.date_format(F.col(date_col), "yyyy-MM")
@@ -31,11 +43,6 @@ def month_key(date_col: str) -> Column:
 def partition_for_range(df: DataFrame, date_col: str, path: str,
                         partition_col: str = "order_month") -> None:
     """Write ``df`` with one directory per month of ``date_col``."""
-    (df.withColumn(partition_col, month_key(date_col))
-     .repartition(partition_col)
+    (for_partitioned_write(df.withColumn(partition_col, month_key(date_col)), partition_col)
      .write.mode("errorifexists").partitionBy(partition_col).parquet(path))
 
-
-def months_between_inclusive(start: str, end: str) -> tuple[str, str]:
-    """Partition values bounding [start, end] (ISO dates)."""
-    return start[:7], end[:7]
