@@ -248,3 +248,16 @@ def test_schema_discovery_covers_exactly_the_retail_tables(spark, sf_dir):
     assert {r.table_name for r in got.select("table_name").distinct().collect()} == \
         set(RETAIL_TABLES)
     assert got.count() == sum(len(SCHEMAS[t].fields) for t in RETAIL_TABLES)
+
+
+def test_tick_casts_split_every_row_once(spark, folder, tmp_path):
+    raw = spark.read.parquet(f"{folder}/price_ticks.parquet")
+    accepted, rejects = ij.cast_ticks(raw, str(tmp_path / "casts"))
+    ids = [r.msg_id for r in accepted.select("msg_id").union(rejects.select("msg_id")).collect()]
+    assert sorted(ids) == sorted(r.msg_id for r in raw.select("msg_id").collect())
+    expected_reasons = {}
+    for r in raw.collect():
+        reason, _ = python_tick(r.body)
+        if reason:
+            expected_reasons[r.msg_id] = reason
+    assert {r.msg_id: r.reason for r in rejects.collect()} == expected_reasons
