@@ -37,3 +37,27 @@ def test_per_group_top_n_limits_before_the_shuffle(spark, sf_dir):
 def test_lines_stream_past_the_small_products_table(spark, sf_dir):
     plan = plan_of(jq.products_with_sales_left(spark, sf_dir))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_instants_do_not_depend_on_the_session_time_zone(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from crankset.plans import ingest_jobs, warehouse
+
+    def signature():
+        out = []
+        for df in (ingest_jobs.weather_hourly_load(spark, sf_dir),
+                   warehouse.customer_as_of(spark, sf_dir),
+                   ingest_jobs.tick_late_events(spark, sf_dir)):
+            ts = [c for c, t in df.dtypes if t == "timestamp"]
+            out.append(tuple(df.select(F.count(F.lit(1)), *[
+                F.sum(F.unix_micros(c).cast("decimal(38,0)")) for c in ts]).first()))
+        return out
+
+    before = signature()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert signature() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
