@@ -6,12 +6,57 @@ the operator's result, with digests in the place of long values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from crankset.llm import near_duplicates
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crankset.llm import byte_bpe, language_id, near_duplicates, secret_scan, source_mix
 from crankset.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their word pairs, and which one stays."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources by weight 3, 1, 2 takes of each document."""
+    return source_mix.mix_sources(read_table(spark, data_dir, "documents")).drop("pieces")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document; a third of them is never learned from."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language_id.fit_language_model(documents.where(~held_out(F.col("doc_id"))))
+    return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                            language_id.identify_language(model, F.col("text")).alias("language")) \
+        .select("doc_id", "held_out", "language.*")
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of each document with digests of its ids and of their decoding."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    bpe = byte_bpe.ByteBpe(spark, byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken")))
+    return byte_bpe.tokenized(read_table(spark, data_dir, "documents"), bpe).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the credentials in each document."""
+    found = read_table(spark, data_dir, "documents").select(
+        "doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("found", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("found")).alias("spans"))
