@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankset.llm.common import mix64, saved, shingle_set
@@ -85,53 +85,63 @@ def _sets(items: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
             .withColumn("n", F.size("shingles")))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets have ``percent`` of their union in common."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(left, "a").join(right, "b") \
-        .withColumn("common", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
-    return both.where(100 * F.col("common") >= percent *
-                      (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
+def _of(sets: DataFrame, side: str) -> DataFrame:
+    return sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}"))
 
 
-def similar_links(items: DataFrame, classes: DataFrame, shingle_words: int, percent: int,
-                  pivot_rounds: int = 2) -> DataFrame:
+def _similarity() -> Column:
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return common / (F.size("set_a") + F.size("set_b") - common)
+
+
+def _at_least(percent: int) -> Column:
+    """The exact test, in whole numbers."""
+    common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    return 100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)
+
+
+def similar_links(items: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar ``classes`` (id, n, keys).
 
-    Within a bucket each member is first compared with one pivot only, so a
-    bucket of n copies costs n comparisons.  Members that this leaves in
-    different components are then compared pair by pair, so no link between
-    components is lost.
+    Each bucket has a pivot: the member that shares most buckets with others,
+    which among copies is the one closest to all.  Members are compared with
+    their pivots first, so a bucket of n copies costs n comparisons.  Only
+    members that this leaves outside their pivot's component are then held
+    against the rest of its group, inside the join, which puts out links and not
+    pairs; so no link between components is lost.
     """
     buckets = classes.select("id", "n", F.explode("keys").alias("key"))
-    shared = saved(buckets.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-                   .where("pivot != last").select("key", "pivot"))
+    shared = saved(buckets.groupBy("key").count().where("count > 1"))
     members = saved(buckets.join(shared, "key"))
-    sets = saved(_sets(items, members.select("id").distinct(), shingle_words))
-    links = None
-    for turn in range(pivot_rounds):
-        pairs = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-        found = _confirmed(pairs.distinct(), sets, percent)
-        links = saved(found if links is None else links.union(found))
-        roots = connected_components(links).withColumnRenamed("node", "id")
-        placed = members.select("key", "id", "n").join(roots, "id", "left") \
-            .withColumn("root", F.coalesce("root", "id"))
-        # Another pivot for each turn: the smallest by a hash that changes with it.
-        order = F.struct(F.xxhash64("id", F.lit(turn)), "id")
-        split = saved(placed.groupBy("key")
-                      .agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                           F.min(order).alias("first"))
-                      .where("low != high").select("key", F.col("first.id").alias("pivot")))
-        if split.isEmpty():
-            return links
-        members = saved(placed.join(split, "key"))
-    one = members.select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    two = members.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    apart = one.join(two, "key").where(
-        (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    return saved(links.union(_confirmed(apart.select("a", "b").distinct(), sets, percent)))
+    central = members.groupBy("id").agg(F.sum("count").alias("met"))
+    sets = saved(_sets(items, central.select("id"), shingle_words))
+    pivots = saved(members.join(central, "id").groupBy("key")
+                   .agg(F.max(F.struct("met", F.negative("id").alias("less"))).alias("top"))
+                   .select("key", F.negative("top.less").alias("a")))
+    stars = (members.join(pivots, "key").where("id != a").select("a", F.col("id").alias("b")).distinct()
+             .join(_of(sets, "a"), "a").join(_of(sets, "b"), "b"))
+    compared = saved(stars.select("a", "b", _at_least(percent).alias("linked"),
+                                  (1 - _similarity()).alias("distance")))
+    links = compared.where("linked").select("a", "b")
+    roots = saved(connected_components(links))
+
+    def rooted(rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(roots.toDF(column, f"root_{column}"), column, "left") \
+            .withColumn(f"root_{column}", F.coalesce(f"root_{column}", column))
+
+    group = saved(rooted(rooted(compared, "a"), "b")
+                  .withColumnsRenamed({"a": "pivot", "root_a": "root_pivot"}))
+    outside = group.where("root_b != root_pivot").select(
+        "pivot", F.col("b").alias("a"), F.col("root_b").alias("root_a"), F.col("distance").alias("distance_a"))
+    rest = group.join(outside.select("pivot").distinct(), "pivot").select(
+        "pivot", "b", "root_b", F.col("distance").alias("distance_b"), (F.col("root_b") != F.col("root_pivot")).alias("both"))
+    # Jaccard distance is a metric: what lies at other distances from the pivot is too far apart.
+    near = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - percent / 100 + 1e-9
+    late = outside.join(_of(sets, "a"), "a").alias("x").join(
+        rest.join(_of(sets, "b"), "b").alias("y"),
+        (F.col("x.pivot") == F.col("y.pivot")) & (F.col("root_a") != F.col("root_b"))
+        & (~F.col("both") | (F.col("a") < F.col("b"))) & near & _at_least(percent))
+    return saved(links.union(late.select("a", "b")))
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
