@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankset.llm import byte_bpe, language_id, near_duplicates, secret_scan, source_mix
+from crankset.llm import (byte_bpe, language_id, near_duplicates, nearest_vectors, secret_scan, shards,
+                          similar_vectors, source_mix)
 from crankset.sources.tables import read_table
 
 
@@ -60,3 +61,20 @@ def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("found")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, equal texts together."""
+    return shards.balanced_shards(read_table(spark, data_dir, "documents")).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return similar_vectors.similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(embeddings, embeddings.where("vec_id % 50 = 0"))
