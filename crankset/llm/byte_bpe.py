@@ -9,19 +9,26 @@ form in which training shards store them.
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
+from typing import Any
 
-import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct pieces that a task remembers; beyond it forgets them and starts anew.
+# Distinct pieces that a worker remembers; beyond it forgets them and starts anew.
 REMEMBERED_PIECES = 300_000
+# Rows of a batch that are encoded before they are handed on.
+ROWS_AT_ONCE = 500
+# Up to this many bytes a plain search for the next merge is fastest.
+SHORT_PIECE = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,13 +39,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: the adjacent parts whose union ranks lowest merge
-    first, the leftmost of equals, until no union has a rank.
-
-    Candidates wait in a heap and parts are linked by their ends, so a piece of
-    n bytes takes n log n steps, also when a text has no white space at all.
-    """
+    first, the leftmost of equals, until no union has a rank."""
     if piece in ranks:
         return [ranks[piece]]
+    return (merge_short if len(piece) <= SHORT_PIECE else merge_long)(piece, ranks)
+
+
+def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    rank_of, none = ranks.get, len(ranks) + 1
+    parts = [piece[i:i + 1] for i in range(len(piece))]
+    unions = [rank_of(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+    while unions and (lowest := min(unions)) != none:
+        i = unions.index(lowest)
+        parts[i] += parts.pop(i + 1)
+        del unions[i]
+        if i < len(unions):
+            unions[i] = rank_of(parts[i] + parts[i + 1], none)
+        if i:
+            unions[i - 1] = rank_of(parts[i - 1] + parts[i], none)
+    return [ranks[part] for part in parts]
+
+
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for a text without white space: candidates wait in a heap and
+    parts are linked by their ends, so n bytes take n log n steps."""
     size = len(piece)
     end = list(range(1, size + 1))
     before = list(range(-1, size))
@@ -60,55 +84,64 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class Encoder(dict):
+    """Pieces of text to their packed token ids, folded when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        super().__init__()
+        self.ranks, self.pieces_of = ranks, regex.compile(pattern).findall
+        self.tokens = {rank: token for token, rank in ranks.items()}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = merge(piece.encode(), self.ranks)
+        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, self.pieces_of(text))) if text else b""
+
+    def decode(self, ids: bytes | None) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I"))) if ids else b""
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(table: Broadcast, pattern: str) -> Encoder:
+    return Encoder(table.value, pattern)
+
+
 class ByteBpe:
     """Column functions that encode and decode by one rank table.
 
-    The table is broadcast; it has as many entries as the vocabulary.
+    The table is broadcast; it has as many entries as the vocabulary.  Token ids
+    are one binary value.  Null and empty texts, and null ids, give empty values.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         shared = spark.sparkContext.broadcast(ranks)
 
-        @F.pandas_udf("binary")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            table, pieces_of, known = shared.value, regex.compile(pattern).findall, {}
-            for texts in batches:
-                out = []
-                for text in texts:
-                    pieces = pieces_of(text) if text else []
-                    for piece in set(pieces).difference(known):
-                        known[piece] = np.array(merge(piece.encode(), table), "<u4").tobytes()
-                    out.append(b"".join(map(known.__getitem__, pieces)))
-                    if len(known) > REMEMBERED_PIECES:
-                        known.clear()
-                yield pd.Series(out, dtype=object)
-
-        @F.pandas_udf("binary")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            table = {rank: token for token, rank in shared.value.items()}
-            for tokens in batches:
-                yield pd.Series([b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-                                 for ids in tokens], dtype=object)
-
-        self._encode, self._decode = encode, decode
-
-    def encode(self, text: Column) -> Column:
-        """Token ids of a text as binary; null and empty texts have none."""
-        return self._encode(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that token ids stand for; null ids give no bytes."""
-        return self._decode(ids)
-
-
-def tokenized(documents: DataFrame, bpe: ByteBpe, id_column: str = "doc_id",
-              text_column: str = "text") -> DataFrame:
-    """One row per document: id, ``n_tokens``, ``ids`` and ``decoded`` bytes.
+        def column_function(kind: str, convert: Callable[[Encoder, Any], Any]) -> Callable[[Column], Column]:
+            @F.pandas_udf(kind)
+            def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+                encoder = _encoder(shared, pattern)
+                for values in batches:
+                    for start in range(0, len(values), ROWS_AT_ONCE):
+                        yield pd.Series([convert(encoder, v) for v in values[start:start + ROWS_AT_ONCE]], dtype=object)
+            return run
+
+        self.encode = column_function("binary", Encoder.encode)
+        self.decode = column_function("binary", Encoder.decode)
+        self.both = column_function("array<binary>", lambda e, text: [ids := e.encode(text), e.decode(ids)])
+
+
+def tokenized_columns(documents: DataFrame, bpe: ByteBpe, text_column: str = "text") -> DataFrame:
+    """``documents`` with ``ids``, ``n_tokens`` and the ``decoded`` bytes.
 
     Whole texts are encoded without special tokens; null counts as empty.
-    Repeated rows give repeated results, an empty table none; other columns are
-    not read.
+    Columns of these names are replaced, repeated rows give repeated results and
+    an empty table gives none.
     """
-    encoded = documents.select(id_column, bpe.encode(F.col(text_column)).alias("ids"))
-    return encoded.select(id_column, (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                          bpe.decode(F.col("ids")).alias("decoded"))
+    both = documents.withColumn("ids", bpe.both(F.col(text_column)))
+    return both.withColumns({"n_tokens": (F.length(F.col("ids")[0]) / 4).cast("long"),
+                             "decoded": F.col("ids")[1], "ids": F.col("ids")[0]})

@@ -44,7 +44,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Token count of each document with digests of its ids and of their decoding."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     bpe = byte_bpe.ByteBpe(spark, byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken")))
-    return byte_bpe.tokenized(read_table(spark, data_dir, "documents"), bpe).select(
+    return byte_bpe.tokenized_columns(read_table(spark, data_dir, "documents"), bpe).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
