@@ -12,7 +12,7 @@ the buckets in which similar documents meet; the full sets decide.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -74,15 +74,14 @@ def sketched(items: DataFrame, shingle_words: int, bands: int, rows: int) -> Dat
 
 
 def _sets(items: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    """The shingle sets (id, n, shingles) of the items whose id is in ``ids``."""
+    """The shingle sets (id, shingles) of the items whose id is in ``ids``."""
 
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, shingle_words).view(np.int64) for t in texts], dtype=object)
 
     return (items.join(ids, "id", "left_semi")
-            .select("id", shingles(F.col("text").cast("binary")).alias("shingles"))
-            .withColumn("n", F.size("shingles")))
+            .select("id", shingles(F.col("text").cast("binary")).alias("shingles")))
 
 
 def _of(sets: DataFrame, side: str) -> DataFrame:
@@ -100,8 +99,9 @@ def _at_least(percent: int) -> Column:
     return 100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)
 
 
-def similar_links(items: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar ``classes`` (id, n, keys).
+def similar_links(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar members of ``buckets`` (id, key);
+    ``sets_of`` gives the shingle sets (id, shingles) of a table of ids.
 
     Each bucket has a pivot: the member that shares most buckets with others,
     which among copies is the one closest to all.  Members are compared with
@@ -110,11 +110,11 @@ def similar_links(items: DataFrame, classes: DataFrame, shingle_words: int, perc
     against the rest of its group, inside the join, which puts out links and not
     pairs; so no link between components is lost.
     """
-    buckets = classes.select("id", "n", F.explode("keys").alias("key"))
-    shared = saved(buckets.groupBy("key").count().where("count > 1"))
-    members = saved(buckets.join(shared, "key"))
-    central = members.groupBy("id").agg(F.sum("count").alias("met"))
-    sets = saved(_sets(items, central.select("id"), shingle_words))
+    shared = saved(buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                   .where("low < high").select("key"))
+    members = saved(buckets.join(shared, "key").select("id", "key").distinct())
+    central = saved(members.join(members.groupBy("key").count(), "key").groupBy("id").agg(F.sum("count").alias("met")))
+    sets = saved(sets_of(central.select("id")))
     pivots = saved(members.join(central, "id").groupBy("key")
                    .agg(F.max(F.struct("met", F.negative("id").alias("less"))).alias("top"))
                    .select("key", F.negative("top.less").alias("a")))
@@ -165,7 +165,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sketches = saved(sketched(items, shingle_words, bands, rows))
     classes = saved(sketches.where("n > 0").groupBy("print")
                     .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys")))
-    links = similar_links(items, classes.where("id is not null"), shingle_words, percent)
+    buckets = classes.where("id is not null").select("id", F.explode("keys").alias("key"))
+    links = similar_links(buckets, lambda ids: _sets(items, ids, shingle_words), percent)
     roots = connected_components(links).withColumnRenamed("node", "id")
     placed = saved(classes.select("print", "id").join(roots, "id", "left")
                    .select("print", F.coalesce("root", "id").alias("root")))

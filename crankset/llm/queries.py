@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankset.llm import (byte_bpe, language_id, near_duplicates, nearest_vectors, secret_scan, shards,
-                          similar_vectors, source_mix)
+from crankset.llm import (byte_bpe, language_id, license_scan, near_duplicates, nearest_vectors,
+                          repeated_passages, secret_scan, shards, similar_vectors, source_mix)
 from crankset.sources.tables import read_table
 
 
@@ -78,3 +78,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_vectors.nearest_vectors(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence texts and notices in all documents, with the part of each that is there."""
+    return license_scan.license_scan(read_table(spark, data_dir, "documents"))
+
+
+def passages_in_many_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat across documents, and in which documents they would be cut."""
+    return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"))
