@@ -128,23 +128,28 @@ def plan_sources(sizes: dict[str | None, int], weights: Sequence[float] = (3, 1,
             for i, name in enumerate(names)}
 
 
-def drawn_blocks(plan: SourcePlan, first: int, words: int, seed: int) -> dict[str, np.ndarray]:
-    """The drawn pieces of a document that holds ``words`` words from word
-    ``first`` of its source: pass over the source, shard, order in the shard, and
-    first and last word within the document."""
-    blocks = np.arange(first // plan.block_words, (first + words - 1) // plan.block_words + 1)
+PIECE = ("turn", "shard", "place", "begin", "end")
+
+
+def drawn_blocks(plan: SourcePlan, first: np.ndarray, words: np.ndarray, seed: int) -> pd.DataFrame:
+    """The drawn pieces of documents that hold ``words`` words each, from word
+    ``first`` of their source on: number of the document, pass over the source,
+    shard, order in the shard, and first and end word within the document."""
+    begin, end = first // plan.block_words, -(-(first + words) // plan.block_words)
+    counts = np.where(words > 0, end - begin, 0)
+    document = np.repeat(np.arange(len(first)), counts)
+    blocks = np.arange(len(document)) - np.repeat(counts.cumsum() - counts - begin, counts)
     parts = []
-    for turn in range(-(-int(plan.upto[-1]) // plan.blocks) if words else 0):
+    for turn in range(-(-int(plan.upto[-1]) // max(plan.blocks, 1))):
         place = permuted(blocks, plan.blocks, (seed * 1000 + plan.number) * 1000 + turn) + turn * plan.blocks
         taken = place < plan.upto[-1]
-        begin = blocks[taken] * plan.block_words - first
-        place = place[taken]
-        parts.append((np.full(len(place), turn), np.searchsorted(plan.upto, place, side="right"),
-                      mix64(place.astype(np.uint64) + _U(plan.number << 40)).view(np.int64),
-                      begin.clip(0), (begin + plan.block_words).clip(max=words)))
-    names = ("turn", "shard", "place", "begin", "end")
-    return {n: np.concatenate(p) if parts else np.zeros(0, np.int64)
-            for n, p in zip(names, zip(*parts) if parts else [()] * 5)}
+        place, own = place[taken], document[taken]
+        start = blocks[taken] * plan.block_words - first[own]
+        parts.append(pd.DataFrame({
+            "document": own, "turn": turn, "shard": np.searchsorted(plan.upto, place, side="right"),
+            "place": mix64(place.astype(_U) + _U(plan.number << 40)).view(np.int64),
+            "begin": start.clip(0), "end": np.minimum(start + plan.block_words, words[own])}))
+    return pd.concat(parts) if parts else pd.DataFrame(columns=["document", *PIECE], dtype="int64")
 
 
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -171,22 +176,23 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
     plans = plan_sources(totals, weights, share, most, block_words, shards, seed)
     placed = chunked_row_number(sizes, ["source"], "id", ["size"], 4096, {"upto": F.col("size")})
 
-    piece = "struct<turn:int,shard:int,place:long,begin:long,end:long>"
-
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for id_, source, size, upto in zip(batch["id"], batch["source"], batch["size"], batch["upto"]):
-                plan = plans[source if isinstance(source, str) else None]
-                drawn = drawn_blocks(plan, upto - size, size, seed)
-                pieces = [dict(zip(drawn, values)) for values in zip(*(v.tolist() for v in drawn.values()))]
-                rows.append((id_, size, plan.words, plan.target,
-                             int((drawn["end"] - drawn["begin"]).sum()), pieces))
-            yield pd.DataFrame(rows, columns=["id", "size", "source_size", "target", "taken", "pieces"])
-
-    return (placed.select("id", "source", "size", "upto")
-            .mapInPandas(draw, f"id long, size long, source_size long, target double, taken long, pieces array<{piece}>")
-            .withColumnRenamed("id", id_column))
+            for source, rows in batch.groupby("source", dropna=False, sort=False):
+                plan, words = plans[source if isinstance(source, str) else None], rows["size"].to_numpy()
+                pieces = drawn_blocks(plan, rows["upto"].to_numpy() - words, words, seed).sort_values(
+                    ["document", "turn", "begin"])
+                ends = np.searchsorted(pieces["document"], np.arange(len(rows)), side="right")[:-1]
+                taken = np.bincount(pieces["document"], pieces["end"] - pieces["begin"], len(rows))
+                yield pd.DataFrame({"id": rows["id"], "size": words, "source_size": plan.words, "target": plan.target,
+                                    "taken": taken.astype("int64")}
+                                   | {c: np.split(pieces[c].to_numpy(), ends) for c in PIECE})
+
+    kind = "id long, size long, source_size long, target double, taken long, " \
+           "turn array<int>, shard array<int>, place array<long>, begin array<long>, end array<long>"
+    return (placed.select("id", "source", "size", "upto").mapInPandas(draw, kind)
+            .select(F.col("id").alias(id_column), "size", "source_size", "target", "taken",
+                    F.arrays_zip(*PIECE).alias("pieces")))
 
 
 def mixed_documents(documents: DataFrame, mix: DataFrame, id_column: str = "doc_id",
