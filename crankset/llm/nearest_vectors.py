@@ -32,7 +32,7 @@ def packed_unit(vectors: pd.Series) -> pd.Series:
 
 def bucket_keys(cells: np.ndarray, table: int, dimensions: int) -> np.ndarray:
     """One key for each row of cell numbers (last axis)."""
-    keys = np.full(cells.shape[:-1], (table << 32) + dimensions, _U)
+    keys = mix64(np.full(cells.shape[:-1], (table << 32) + dimensions, _U))
     for i in range(cells.shape[-1]):
         keys = mix64(keys + cells[..., i].astype(np.int64).view(_U))
     return keys.view(np.int64)
@@ -86,8 +86,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str = "ve
     over 95 % of the true neighbours even among vectors without any clusters;
     fewer ``probes`` or more ``hashes`` read less and find less.
 
-    Every bucket is dealt in blocks of about ``block_rows`` vectors at most, so a
-    crowded one never meets in one task.  Vectors that are null, empty or zero or
+    A bucket with more than ``block_rows`` vectors is dealt in blocks of about that
+    size, so a crowded one never meets in one task.  Vectors that are null, empty or zero or
     hold null or non-finite components take no part, and vectors of different
     lengths never meet.  Rows repeated under one id count once.  Empty tables
     give an empty result; other columns are not read.
@@ -107,11 +107,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str = "ve
 
         return rows.withColumn("key", F.explode(keys("unit")))
 
-    rows = saved(usable(vectors))
-    blocks = max(1, math.ceil(rows.count() / block_rows))
-    stored = with_keys(rows, 1).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    asked = with_keys(usable(queries), probes) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    stored = saved(with_keys(usable(vectors), 1))
+    crowd = saved(stored.groupBy("key").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")))
+    stored = stored.join(crowd, "key") \
+        .select("id", "unit", "key", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    asked = with_keys(usable(queries), probes).join(crowd, "key") \
+        .select("id", "unit", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
