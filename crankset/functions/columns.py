@@ -94,3 +94,13 @@ def title_case_words(col: Column) -> Column:
 def first_of_month(date_col: str | Column) -> Column:
     col = F.col(date_col) if isinstance(date_col, str) else date_col
     return F.trunc(col, "month")
+
+
+# The characters that Unicode counts as white space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+               "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
+def trim_space(column: str | Column) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.trim(column, F.lit(WHITE_SPACE))

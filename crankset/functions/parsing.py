@@ -1,8 +1,7 @@
 """Safe parsing of landed text: JSON fields, ISO-8601 instants and typed casts.
 
 Everything returns null instead of failing the job, so bad records can be
-routed to a quarantine with a reason.  JSON is parsed with ``from_json``
-(partial results: one badly typed field nulls only that field).
+routed to a quarantine with a reason.
 """
 
 from __future__ import annotations
@@ -15,23 +14,11 @@ from pyspark.sql import functions as F
 ISO_UTC_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:?00)$"
 
 
-def parses_as_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.from_json(text, "map<string,string>").isNotNull()
-
-
-def json_string_field(text: Column, field: str) -> Column:
-    """True when ``field`` holds a JSON string (quoted) in a flat object."""
-    return text.rlike(r'"' + field + r'"\s*:\s*"')
-
-
 def iso_utc_instant(text: Column) -> Column:
     """The instant written by an ISO-8601 UTC string; null when it is not one."""
     return F.when(text.rlike(ISO_UTC_INSTANT), text.try_cast("timestamp"))
 
 
-TICK_BODY_SCHEMA = "sym string, px double, qty bigint, ts string, venue string"
-
 # Reject reasons of a tick message, in the order they are tested.
 TICK_REASONS = ("bad_json", "bad_symbol", "bad_price", "bad_qty", "bad_time")
 
@@ -39,18 +26,33 @@ TICK_REASONS = ("bad_json", "bad_symbol", "bad_price", "bad_qty", "bad_time")
 def parse_tick_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the typed tick fields and ``reason`` (first failing check or null).
 
-    The JSON is parsed once, in its own projection; the checks then read the
-    parsed columns.  (Inside CASE branches Spark would not share one parse.)
+    The body must be one JSON object and nothing else.  ``sym`` must be a JSON
+    string, ``px`` and ``qty`` JSON numbers and ``qty`` a whole one (10 or 10.0),
+    ``ts`` an ISO-8601 UTC instant.  Fields of nested objects do not count.
+
+    The parser stops at the end of the first value, so the body is read inside an
+    object whose last field only appears if nothing but the body stands before it.
     """
-    parsed = df.select("*", F.from_json(F.col(body), TICK_BODY_SCHEMA).alias("__f"),
-                       parses_as_object(F.col(body)).alias("__obj"),
-                       json_string_field(F.col(body), "sym").alias("__sym_is_text"))
-    timed = parsed.select("*", iso_utc_instant(F.col("__f.ts")).alias("event_time"))
-    reason = (F.when(~F.col("__obj"), "bad_json")
-              .when(F.col("__f.sym").isNull() | ~F.col("__sym_is_text"), "bad_symbol")
-              .when(F.col("__f.px").isNull(), "bad_price")
-              .when(F.col("__f.qty").isNull(), "bad_qty")
+    wrapped = F.concat(F.lit('{"message":'), F.col(body), F.lit(',"end":true}'))
+    parsed = df.select("*", F.try_parse_json(wrapped).alias("__v"))
+
+    def field(name: str, kind: str) -> Column:
+        return F.try_variant_get("__v", f"$.message{name}", kind)
+
+    def json_type(name: str) -> Column:
+        return F.coalesce(F.schema_of_variant(field(name, "variant")), F.lit(""))
+
+    def number(name: str) -> Column:
+        return F.when(json_type(name).rlike(r"^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), field(name, "double"))
+
+    amount = number(".qty")
+    typed = parsed.select(
+        *df.columns, F.when(json_type(".sym") == "STRING", field(".sym", "string")).alias("symbol"),
+        number(".px").alias("price"), F.when(amount == F.floor(amount), field(".qty", "bigint")).alias("qty"),
+        iso_utc_instant(field(".ts", "string")).alias("event_time"), field(".venue", "string").alias("venue"),
+        (json_type("").startswith("OBJECT") & F.coalesce(F.try_variant_get("__v", "$.end", "boolean"), F.lit(False))
+         ).alias("__whole"))
+    reason = (F.when(~F.col("__whole"), "bad_json").when(F.col("symbol").isNull(), "bad_symbol")
+              .when(F.col("price").isNull(), "bad_price").when(F.col("qty").isNull(), "bad_qty")
               .when(F.col("event_time").isNull(), "bad_time"))
-    return timed.select(*df.columns, F.col("__f.sym").alias("symbol"),
-                        F.col("__f.px").alias("price"), F.col("__f.qty").alias("qty"),
-                        "event_time", F.col("__f.venue").alias("venue"), reason.alias("reason"))
+    return typed.select("*", reason.alias("reason")).drop("__whole")

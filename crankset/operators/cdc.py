@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crankset.functions.columns import trim_space
 from crankset.operators.windows import chunked_row_number, with_neighbour
 from crankset.session import checkpoint_root
 
@@ -22,7 +23,7 @@ TRACKED = ("first_name", "last_name", "email", "phone", "city", "state")
 def clean_changes(changes: DataFrame, key: str = "change_id") -> DataFrame:
     """Trim and upper-case the op code, keep only I, U and D, and collapse
     exactly repeated change rows (copies share their ``change_id``)."""
-    op = F.upper(F.trim(F.col("op")))
+    op = F.upper(trim_space("op"))
     return (changes.withColumn("op", op).where(F.col("op").isin("I", "U", "D"))
             .dropDuplicates([key]))
 

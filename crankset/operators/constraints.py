@@ -53,8 +53,9 @@ def check_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``reason``: the name of the first rule the row fails, else null.
 
     Key repeats are found with one grouped count per unique rule; references
-    with one left join per parent against its distinct keys (a broadcast when
-    the parent is small, a shuffle join otherwise).
+    with one left join per parent (a broadcast when the parent is small, a shuffle
+    join whose hot keys adaptive execution can split otherwise).  As in SQL, the
+    parent columns of a reference must be a key of the parent.
     """
     out = df
     flags: list[str | None] = []
@@ -71,7 +72,7 @@ def check_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             flag = f"__ref{i}"
             parent_keys = (rule.parent.select(*[F.col(p).alias(f"__p{i}_{j}")
                                                 for j, p in enumerate(rule.parent_columns)])
-                           .distinct().withColumn(f"__hit{i}", F.lit(True)))
+                           .withColumn(f"__hit{i}", F.lit(True)))
             cond = None
             for j, c in enumerate(rule.columns):
                 c_eq = out[c] == parent_keys[f"__p{i}_{j}"]

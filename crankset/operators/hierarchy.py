@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def walk_tree(edges: DataFrame, node: str, parent: str, max_depth: int = 1000) -> DataFrame:
+def walk_tree(edges: DataFrame, node: str, parent: str) -> DataFrame:
     """Depth and root-to-node path of every node reachable from a root.
 
     Roots are rows whose ``parent`` is null (depth 0); a row whose parent is a
@@ -14,7 +14,9 @@ def walk_tree(edges: DataFrame, node: str, parent: str, max_depth: int = 1000) -
     cycle are never reached, so they are not returned.
 
     Runs as a recursive common table expression: each level is one join of
-    the edges with the previous level, planned and distributed by Spark.
+    the edges with the previous level, planned and distributed by Spark.  A tree
+    deeper than the session's ``spark.sql.cteRecursionLevelLimit`` is an error,
+    never cut short.
     """
     spark = edges.sparkSession
     query = f"""
@@ -24,7 +26,6 @@ def walk_tree(edges: DataFrame, node: str, parent: str, max_depth: int = 1000) -
       UNION ALL
       SELECT e.{node}, e.{parent}, t.depth + 1, concat(t.path, '/', CAST(e.{node} AS STRING))
       FROM {{edges}} e JOIN tree t ON e.{parent} = t.node
-      WHERE t.depth < {int(max_depth)}
     )
     SELECT node AS {node}, parent AS {parent}, CAST(depth AS INT) AS depth, path FROM tree
     """

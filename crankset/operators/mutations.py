@@ -54,17 +54,19 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "source")
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
                update: Mapping[str, Column], insert: Mapping[str, Column],
                delete_matched: Column | None = None,
-               delete_inserted: Column | None = None) -> DataFrame:
+               delete_inserted: Column | None = None, source_is_unique: bool = False) -> DataFrame:
     """``MERGE INTO target USING source ON keys``.
 
     Matched rows get ``update`` (then are dropped where ``delete_matched`` is
     true); source-only rows are inserted with ``insert`` (dropped where
     ``delete_inserted`` is true); target-only rows stay as they are.  Source
     columns other than the keys must not share names with target columns.
-    The source keys must be unique, as in SQL MERGE; this is checked first.
+    The source keys must be unique, as in SQL MERGE; this is checked first unless
+    the caller knows it, e.g. from grouping by them.
     """
     keys = list(keys)
-    assert_unique_keys(source, keys)
+    if not source_is_unique:
+        assert_unique_keys(source, keys)
     joined = (target.withColumn("__in_target", F.lit(True))
               .join(source.withColumn("__in_source", F.lit(True)), keys, "full"))
     in_t = F.col("__in_target").isNotNull()
@@ -101,7 +103,7 @@ def cascade_delete(parent: DataFrame, doomed: DataFrame, key: str,
     each child.  Deletion is a left anti join on the deleted keys; the kept
     rows are never multiplied.
     """
-    gone = doomed.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    gone = doomed.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull())
     new_parent = parent.join(gone, parent[key] == gone["__k"], "left_anti")
     new_children, deleted = [], []
     for table, ref_col, own_key in children:
@@ -109,5 +111,5 @@ def cascade_delete(parent: DataFrame, doomed: DataFrame, key: str,
         new_children.append(table.join(gone, table[ref_col] == gone["__k"], "left_anti"))
         deleted.append(hit)
         if own_key is not None:
-            gone = hit.select(F.col(own_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+            gone = hit.select(F.col(own_key).alias("__k")).where(F.col("__k").isNotNull())
     return new_parent, new_children, deleted

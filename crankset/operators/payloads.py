@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crankset.operators.relational import spread
 
 WEATHER_BODY_SCHEMA = ("station string, lat double, lon double, tz string, "
                        "hourly struct<time: array<string>, temp_c: array<double>, "
@@ -32,7 +31,7 @@ def screen_weather(payloads: DataFrame) -> DataFrame:
                                                             F.col("status_code").cast("string")))
               .when(F.from_json("body", "map<string,string>").isNull(), "bad_json")
               .when(~arrays_ok, "bad_arrays"))
-    return (spread(payloads.where(F.col("source") == "weather"))
+    return (payloads.where(F.col("source") == "weather")
             .select("payload_id", "request_key", "requested_for", "fetched_at", "status_code",
                     "body", hourly.alias("hourly"), reason.alias("reason")))
 
@@ -52,7 +51,7 @@ def weather_rows(checked: DataFrame) -> DataFrame:
         F.concat(obs_text, F.lit(":00Z")).try_cast("timestamp").alias("obs_time"),
         F.col("p.temp_c").cast("double").alias("temp_c"),
         F.col("p.precip_mm").cast("double").alias("precip_mm"),
-        F.substring(obs_text, 1, 10).cast("date").alias("obs_date"))
+        F.substring(obs_text, 1, 10).try_cast("date").alias("obs_date"))
 
 
 def screen_fx(payloads: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def screen_fx(payloads: DataFrame) -> DataFrame:
                                                             F.col("status_code").cast("string")))
               .when(F.from_json("body", "map<string,string>").isNull(), "bad_json")
               .when(body["rates"].isNull(), "no_rates"))
-    return (spread(payloads.where(F.col("source") == "fx"))
+    return (payloads.where(F.col("source") == "fx")
             .select("payload_id", "request_key", "requested_for", "fetched_at", "status_code",
                     "body", body["rates"].alias("rates"), reason.alias("reason")))
 

@@ -45,7 +45,7 @@ def not_in(df: DataFrame, column: str, sub: DataFrame, sub_column: str) -> DataF
     Written as a left anti join on non-null keys: a plain hash or sort-merge
     anti join instead of the null-aware variant, which has to broadcast.
     """
-    keys = sub.select(F.col(sub_column).alias("__key")).where(F.col("__key").isNotNull())
+    keys = sub.select(F.col(sub_column).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     return df.join(keys, F.col(column) == F.col("__key"), "left_anti")
 
 
@@ -80,19 +80,6 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than cores over all cores.
-
-    Used before CPU-heavy per-row work (JSON or HTML parsing).  A large input
-    already has many splits and is returned unchanged, so this adds a
-    shuffle only where the input is small.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def left_join_small_preserved(small: DataFrame, big: DataFrame, key: str) -> DataFrame:
     """``small LEFT JOIN big USING (key)`` when ``small`` is the small side.
 

@@ -90,7 +90,7 @@ def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products on no order line, as a left anti join (not outer join + IS NULL)."""
     t = Tables(spark, data_dir)
     return (t.products.select("product_id", "product_name")
-            .join(t.order_lines.select("product_id"), "product_id", "left_anti"))
+            .join(t.order_lines.select("product_id").distinct(), "product_id", "left_anti"))
 
 
 PRODUCTS_NEVER_ORDERED_SQL = """
@@ -137,7 +137,7 @@ def store_brand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cartesian product of two fixed-size catalogue tables (25 x 40 rows)."""
     t = Tables(spark, data_dir)
     return (t.stores.select("store_id", "store_name")
-            .crossJoin(F.broadcast(t.brands.select("brand_id", "brand_name"))))
+            .crossJoin(t.brands.select("brand_id", "brand_name")))
 
 
 STORE_BRAND_PAIRS_SQL = """

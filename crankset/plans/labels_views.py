@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankset.functions.columns import (bands, coalesce_fallback, code_to_label, digits_only,
+from crankset.functions.columns import (trim_space, bands, coalesce_fallback, code_to_label, digits_only,
                                         full_name, title_case_words)
 from crankset.sources.tables import Tables
 
@@ -79,11 +79,11 @@ def clean_contacts(df: DataFrame) -> DataFrame:
     """
     return df.select(
         "customer_id",
-        F.trim("first_name").alias("first_name"),
-        F.trim("last_name").alias("last_name"),
-        title_case_words(F.trim("city")).alias("city"),
-        F.upper(F.trim("state")).alias("state"),
-        F.lower(F.trim("email")).alias("email"),
+        trim_space("first_name").alias("first_name"),
+        trim_space("last_name").alias("last_name"),
+        title_case_words(trim_space("city")).alias("city"),
+        F.upper(trim_space("state")).alias("state"),
+        F.lower(trim_space("email")).alias("email"),
         digits_only(F.col("phone")).alias("phone_digits"))
 
 

@@ -38,8 +38,9 @@ FROM products GROUP BY category_id
 def pricey_categories(spark: SparkSession, data_dir: str, threshold: float = 1500) -> DataFrame:
     products = Tables(spark, data_dir).products
     return (products.groupBy("category_id")
-            .agg(F.avg("list_price").cast("double").alias("avg_price"))
-            .where(F.col("avg_price") > threshold))
+            .agg(F.sum("list_price").alias("total"), F.count("list_price").alias("n"))
+            .where(F.col("total") > F.lit(str(threshold)).cast("decimal(18,4)") * F.col("n"))
+            .select("category_id", (F.col("total").cast("double") / F.col("n")).alias("avg_price")))
 
 
 PRICEY_CATEGORIES_SQL = """
@@ -97,7 +98,7 @@ def price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("list_price").alias("priced"),
         F.min("list_price").alias("min_price"),
         F.max("list_price").alias("max_price"),
-        F.avg("list_price").cast("double").alias("mean_price"),
+        (F.sum("list_price").cast("double") / F.nullif(F.count("list_price"), F.lit(0))).alias("mean_price"),
         F.stddev_samp(F.col("list_price").cast("double")).alias("stddev_price"),
         F.median(F.col("list_price").cast("double")).alias("median_price"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crankset.functions.columns import REVENUE_TYPE, first_of_month, year_range
 from crankset.operators.revenue import lines_with_orders, orders_with_totals
 from crankset.operators.windows import chunked_row_number
+from crankset.session import checkpoint_root
 from crankset.sources.tables import Tables
 
 LINE_REVENUE_SQL = "(l.quantity * l.list_price * (1 - l.discount))"
@@ -29,7 +30,9 @@ def customer_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     customers) joined back to the orders, not a window over each customer.
     """
     orders = Tables(spark, data_dir).shop_orders.select("order_id", "customer_id", "order_date")
-    firsts = orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    # Adaptive execution splits a hot customer only between two plain inputs, so the minima are stored first.
+    checkpoint_root(spark)
+    firsts = orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date")).checkpoint()
     return (orders.join(firsts, "customer_id")
             .select("order_id", "customer_id", "first_order_date",
                     F.datediff("order_date", "first_order_date").alias("days_since_first")))

@@ -66,7 +66,7 @@ def recent_buyers_exists(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     recent = t.shop_orders.where(F.col("order_date") >= F.lit(since).cast("date"))
     return (t.shoppers.select("customer_id", "first_name", "last_name")
-            .join(recent.select("customer_id"), "customer_id", "left_semi"))
+            .join(recent.select("customer_id").distinct(), "customer_id", "left_semi"))
 
 
 RECENT_BUYERS_EXISTS_SQL = """
@@ -119,7 +119,7 @@ UNION ALL SELECT first_name, last_name FROM shoppers
 def states_with_store_and_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """``INTERSECT``: states present among both stores and shoppers."""
     t = Tables(spark, data_dir)
-    return t.stores.select("state").intersect(t.shoppers.select("state"))
+    return t.stores.select("state").intersect(t.shoppers.select("state").distinct())
 
 
 STATES_WITH_STORE_AND_CUSTOMER_SQL = """
@@ -132,7 +132,7 @@ def stores_without_orders_in_year(spark: SparkSession, data_dir: str,
     """``EXCEPT``: stores minus the stores that took an order in ``year``."""
     t = Tables(spark, data_dir)
     active = t.shop_orders.where(year_range("order_date", year)).select("store_id")
-    return t.stores.select("store_id").subtract(active)
+    return t.stores.select("store_id").subtract(active.distinct())
 
 
 STORES_WITHOUT_ORDERS_IN_YEAR_SQL = """

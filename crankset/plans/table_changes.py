@@ -63,7 +63,7 @@ def stock_merge(spark: SparkSession, data_dir: str, start: str = "2018-12-01",
     new_qty = F.coalesce(F.col("quantity"), F.lit(0)) - F.col("sold")
     merged = merge_rows(t.stocks, sold, ["store_id", "product_id"],
                         update={"quantity": new_qty}, insert={"quantity": -F.col("sold")},
-                        delete_matched=new_qty == 0, delete_inserted=F.col("sold") == 0)
+                        delete_matched=new_qty == 0, delete_inserted=F.col("sold") == 0, source_is_unique=True)
     return write_snapshot(merged, "stocks")
 
 
@@ -138,7 +138,8 @@ GROUP BY email HAVING COUNT(*) > 1
 
 
 def _flagged(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    keys = parent.select(F.col(key).alias(f"__{flag}")).distinct()
+    """``flag`` rows whose ``key`` is not among the keys of ``parent``."""
+    keys = parent.select(F.col(key).alias(f"__{flag}"))
     return (df.join(keys, df[key] == keys[f"__{flag}"], "left")
             .withColumn(flag, F.col(key).isNotNull() & F.col(f"__{flag}").isNull())
             .drop(f"__{flag}"))
@@ -147,43 +148,41 @@ def _flagged(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame
 def orders_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing-row counts for ten named rules over orders and lines.
 
-    Each table is scanned once for all of its row rules (one aggregate of
-    conditional counts); reference rules are left joins with the parent keys.
+    One aggregate per table counts the failures of all its row rules, with left
+    joins to the parent keys; one more per table finds repeats.  The four one-row
+    results are put side by side and turned into one row per rule.
     """
     t = Tables(spark, data_dir)
     orders = _flagged(_flagged(t.shop_orders, t.shoppers, "customer_id", "no_customer"),
                       t.stores, "store_id", "no_store")
     o = orders.agg(
-        F.count(F.lit(1)).alias("checked"),
+        F.count(F.lit(1)).alias("orders"),
         F.count_if(~F.col("order_status").isin(1, 2, 3, 4)).alias("orders_status_invalid"),
         F.count_if(F.col("no_customer")).alias("orders_customer_unknown"),
         F.count_if(F.col("no_store")).alias("orders_store_unknown"),
         F.count_if(F.col("shipped_date") < F.col("order_date")).alias("orders_shipped_early"),
         F.count_if(F.col("staff_id").isNull()).alias("orders_staff_missing"))
     repeated_keys = (t.shop_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0))))
+                     .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orders_key_repeated")))
     lines = _flagged(_flagged(t.order_lines, t.shop_orders, "order_id", "no_order"),
                      t.products, "product_id", "no_product")
     ln = lines.agg(
-        F.count(F.lit(1)).alias("checked"),
+        F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("no_order")).alias("lines_order_unknown"),
         F.count_if(F.col("no_product")).alias("lines_product_unknown"),
         F.count_if(F.col("quantity") <= 0).alias("lines_quantity_nonpositive"))
-    distinct_lines = t.order_lines.distinct().select(F.count(F.lit(1))).scalar()
-
-    def row(rule, table, failed, checked):
-        return F.struct(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-                        failed.cast("bigint").alias("failed"), checked.cast("bigint").alias("checked"))
-
-    o_checked, l_checked = o.select("checked").scalar(), ln.select("checked").scalar()
-    rows = [row("orders_key_repeated", "shop_orders", repeated_keys.scalar(), o_checked)]
-    for rule in ("orders_status_invalid", "orders_customer_unknown", "orders_store_unknown",
-                 "orders_shipped_early", "orders_staff_missing"):
-        rows.append(row(rule, "shop_orders", o.select(rule).scalar(), o_checked))
-    rows.append(row("lines_repeated", "order_lines", l_checked - distinct_lines, l_checked))
-    for rule in ("lines_order_unknown", "lines_product_unknown", "lines_quantity_nonpositive"):
-        rows.append(row(rule, "order_lines", ln.select(rule).scalar(), l_checked))
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    distinct = t.order_lines.distinct().agg(F.count(F.lit(1)).alias("distinct_lines"))
+    counts = o.crossJoin(repeated_keys).crossJoin(ln).crossJoin(distinct) \
+        .withColumn("lines_repeated", F.col("lines") - F.col("distinct_lines"))
+    rules = {"shop_orders": ("orders_key_repeated", "orders_status_invalid", "orders_customer_unknown",
+                             "orders_store_unknown", "orders_shipped_early", "orders_staff_missing"),
+             "order_lines": ("lines_repeated", "lines_order_unknown", "lines_product_unknown",
+                             "lines_quantity_nonpositive")}
+    checked = {"shop_orders": "orders", "order_lines": "lines"}
+    rows = [F.struct(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
+                     F.col(rule).cast("bigint").alias("failed"), F.col(checked[table]).alias("checked"))
+            for table, names in rules.items() for rule in names]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 ORDERS_QUALITY_REPORT_SQL = """

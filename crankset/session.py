@@ -8,6 +8,7 @@ picks a local folder itself when the session has none, as in tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -40,10 +41,6 @@ def build_session(master: str = "local[*]", app_name: str = "crankset",
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if master.startswith("local"):
-        # One JVM: listing partition folders in the driver beats launching a
-        # Spark job with one task per folder.
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -54,18 +51,18 @@ def build_session(master: str = "local[*]", app_name: str = "crankset",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (local runs and tests) a fresh local folder is created and registered, so
-    ``DataFrame.checkpoint()`` works as well.
+    Reads ``spark.checkpoint.dir`` from the session.  Without it, a session whose
+    tasks all run on this machine gets a fresh local folder.  On a cluster that is
+    an error: executors would write to disks that others cannot read.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="crankset-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="crankset-"))
+    return context.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:

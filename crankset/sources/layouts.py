@@ -24,15 +24,12 @@ def cluster_for_lookup(df: DataFrame, columns: Sequence[str], path: str,
 
 
 def for_partitioned_write(df: DataFrame, *columns: str) -> DataFrame:
-    """Arrange rows so each value of the partition columns is written by one
-    task and the writer tasks run in parallel.
+    """Arrange rows for a write partitioned by ``columns``.
 
-    The explicit partition count (the session's shuffle partitions) keeps
-    adaptive execution from coalescing a small shuffle into one task that
-    would then write every folder in sequence.
+    Rows of one value come together, so a small value gives one file; adaptive
+    execution splits a value that is too large for one task over several.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *columns).sortWithinPartitions(*columns)
+    return df.hint("rebalance", *columns)
 
 
 def month_key(date_col: str) -> Column:

@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crankset.operators.relational import spread
+from crankset.functions.columns import trim_space
 
 # Text of the first <title> element (tags in any case, across lines).
 TITLE_PATTERN = r"(?is)<title>(.*?)</title>"
-# An href attribute of an <a> tag with its quoted value (double or single quotes).
-HREF_PATTERN = r"""(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*')"""
+# The quoted href of an <a> tag.  Attributes before it are read one by one, so that
+# neither data-href nor an href inside another value counts.
+HREF_PATTERN = r"""(?is)<a(?:\s+(?!href\s*=)[^\s=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?)*+\s+href\s*=\s*("[^"]*"|'[^']*')"""
 
 
 def page_title(html: str = "html"):
     col = F.col(html)
     found = col.rlike(TITLE_PATTERN)
-    return F.when(found, F.trim(F.regexp_extract(col, TITLE_PATTERN, 1)))
+    return F.when(found, trim_space(F.regexp_extract(col, TITLE_PATTERN, 1)))
 
 
 def page_links(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
@@ -28,7 +29,7 @@ def page_links(pages: DataFrame, key: str = "page_id", html: str = "html") -> Da
     and a null link.  Links are taken verbatim, in document order."""
     quoted = F.regexp_extract_all(F.col(html), F.lit(HREF_PATTERN), F.lit(1))
     links = F.transform(quoted, lambda q: F.substring(q, 2, F.length(q) - 2))
-    exploded = spread(pages).select(key, page_title(html).alias("title"),
+    exploded = pages.select(key, page_title(html).alias("title"),
                                     F.posexplode_outer(links).alias("pos", "link"))
     return exploded.select(key, F.coalesce(F.col("pos") + 1, F.lit(0)).cast("int")
                            .alias("position"), "title", "link")

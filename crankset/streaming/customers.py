@@ -8,7 +8,8 @@ its own partition.  Reading the table takes, per customer, the row with the
 highest (seq, change_id) over base and changelog and drops tombstones, so a
 late change with a lower seq can never revive or overwrite a newer state,
 whatever order the batches arrive in.  Work per micro-batch is proportional
-to the batch; ``compact`` folds the changelog into a new base.
+to the batch; ``compact`` folds the changelog into a new base that still holds
+the sequence numbers and tombstones, so changes that arrive later are judged alike.
 """
 
 from __future__ import annotations
@@ -46,35 +47,41 @@ def start_cdc_stream(changes_stream: DataFrame, changelog_dir: str, checkpoint_d
     return writer.start()
 
 
-def current_customers(spark: SparkSession, base: DataFrame, changelog_dir: str,
-                      keep_tombstones: bool = False) -> DataFrame:
-    """The customer table: base rows overridden by the newest change per key."""
-    base_rows = base.select(*BASE_COLUMNS, F.lit(None).cast("bigint").alias("seq"),
-                            F.lit(None).cast("bigint").alias("change_id"),
-                            F.lit("B").alias("op"))
+STATE_COLUMNS = [*BASE_COLUMNS, "seq", "change_id", "op"]
+
+
+def customer_state(spark: SparkSession, base: DataFrame, changelog_dir: str) -> DataFrame:
+    """The newest version of every customer with its ``seq``, ``change_id`` and
+    ``op`` ("B" for rows no change has touched), deleted ones included.
+
+    ``base`` is a plain customer table or the result of ``compact``.
+    """
+    fresh = {"seq": F.lit(None).cast("bigint"), "change_id": F.lit(None).cast("bigint"), "op": F.lit("B")}
+    rows = base.select(*BASE_COLUMNS, *[F.col(c) if c in base.columns else value.alias(c)
+                                        for c, value in fresh.items()])
     try:
         changes = spark.read.parquet(changelog_dir)
-        change_rows = changes.select("customer_id", *TRACKED, "seq", "change_id", "op",
-                                     F.lit(None).cast("string").alias("street"),
-                                     F.lit(None).cast("string").alias("zip_code"))
-        both = base_rows.unionByName(change_rows)
+        rows = rows.withColumn("stored", F.lit(True)).unionByName(
+            changes.select("customer_id", *TRACKED, "seq", "change_id", "op").withColumn("stored", F.lit(False)),
+            allowMissingColumns=True)
     except AnalysisException:  # no batch has been written yet
-        both = base_rows
-    cols = ["op", "street", "zip_code", *TRACKED]
-    newest = F.max(F.struct(F.coalesce("seq", F.lit(-(2 ** 62))).alias("s"), "change_id",
-                            *cols, F.col("seq").alias("seq"))).alias("n")
-    street = F.max(F.when(F.col("op") == "B", F.struct("street", "zip_code"))).alias("addr")
-    merged = both.groupBy("customer_id").agg(newest, street)
-    table = merged.select("customer_id", "n.first_name", "n.last_name", "n.email", "n.phone",
-                          F.col("addr.street").alias("street"), "n.city", "n.state",
-                          F.col("addr.zip_code").alias("zip_code"),
-                          F.col("n.seq").alias("last_seq"), F.col("n.op").alias("op"))
-    if not keep_tombstones:
-        table = table.where(F.col("op") != "D")
-    return table.drop("op") if not keep_tombstones else table
+        return rows.select(*STATE_COLUMNS)
+    order = [F.coalesce("seq", F.lit(-(2 ** 62))).alias("s"), F.coalesce("change_id", F.lit(-1)).alias("c")]
+    newest = F.max(F.struct(*order, "op", *TRACKED, "seq", "change_id")).alias("n")
+    # The feed carries no street and zip code; those of the stored row stay.
+    address = F.max(F.when(F.col("stored"), F.struct("street", "zip_code"))).alias("address")
+    merged = rows.groupBy("customer_id").agg(newest, address)
+    return merged.select("customer_id", "n.*", "address.*").select(*STATE_COLUMNS)
+
+
+def current_customers(spark: SparkSession, base: DataFrame, changelog_dir: str) -> DataFrame:
+    """The customer table: stored rows overridden by the newest change per key,
+    without deleted customers."""
+    return customer_state(spark, base, changelog_dir).where("op != 'D'") \
+        .select(*BASE_COLUMNS, F.col("seq").alias("last_seq"))
 
 
 def compact(spark: SparkSession, base: DataFrame, changelog_dir: str, out_dir: str) -> DataFrame:
-    """Fold base and changelog into a new base snapshot (tombstones dropped)."""
-    current_customers(spark, base, changelog_dir).drop("last_seq").write.parquet(out_dir)
+    """Fold base and changelog into a new base; a new changelog can then begin."""
+    customer_state(spark, base, changelog_dir).write.parquet(out_dir)
     return spark.read.parquet(out_dir)

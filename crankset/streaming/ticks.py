@@ -7,9 +7,8 @@ runs one ``foreachBatch`` step per micro-batch:
 1. parse and type the body; invalid messages go to a quarantine with a reason;
 2. among valid messages with the same body keep the lowest ``msg_id``, both
    inside the batch and against ticks kept by earlier batches.  A retry repeats
-   the body, so it has the same event date: the check against history is a
-   join on (event_date, body) that reads only the event dates of the batch
-   (dynamic partition pruning on the tick table);
+   the body, so it has the same event date: only the event dates of the batch
+   are read from the tick table;
 3. append the kept ticks, partitioned by (event_date, batch_id).
 
 Each write replaces only the partitions of its ``batch_id``, and a marker
@@ -17,12 +16,12 @@ is written once a batch is complete, so a micro-batch replayed after a
 failure either skips (marker present) or rewrites exactly its own
 partitions: a restart from the checkpoint neither loses nor repeats ticks.
 
-Bars and VWAP are streaming aggregations over event-time windows (state in
-the state store, exactly-once with the checkpoint) over the tick table read
-as a stream, after ``drop_replayed`` removes copies that a rewritten batch
-could add.  Their ``update`` output
-is written as a changelog partitioned by ``batch_id`` (a replayed batch
-overwrites its own partition); the current result is the newest row per key.
+The window jobs read the tick table as a stream.  For each ingest batch that new
+files belong to they sum its ticks per symbol and minute, and store these sums in
+the partition of that batch.  Sums merge when they are read, so a tick counts
+however late it arrives, no state grows, and files that are read twice, or a few
+at a time, lead to the same table.  Late ticks are found per ingest batch in the
+same way, against the latest event times that earlier batches left.
 """
 
 from __future__ import annotations
@@ -33,15 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crankset.functions.parsing import parse_tick_fields
-from crankset.operators.relational import spread
 from crankset.operators.windows import chunked_running_max
+from crankset.sources.layouts import for_partitioned_write
 
 KEPT_COLUMNS = ["msg_id", "symbol", "price", "qty", "event_time", "venue", "arrived_at"]
 
 
 def typed_ticks(raw: DataFrame) -> DataFrame:
     """Raw messages with typed fields and ``reason`` (null when valid)."""
-    return parse_tick_fields(spread(raw.select("msg_id", "body", "arrived_at")))
+    return parse_tick_fields(raw.select("msg_id", "body", "arrived_at"))
 
 
 def first_copies(valid: DataFrame) -> DataFrame:
@@ -64,6 +63,16 @@ def _has_rows(spark: SparkSession, path: str, condition) -> bool:
         return False
 
 
+def earlier_bodies(spark: SparkSession, fresh: DataFrame, tick_dir: str, batch_id: int) -> DataFrame:
+    """Bodies that earlier batches kept on the event dates of ``fresh``.  Spark
+    does not prune partitions through an anti join, so the few dates of a
+    micro-batch are read first and become a partition filter."""
+    dates = [r.event_date for r in fresh.select("event_date").distinct().collect()]
+    return (spark.read.parquet(tick_dir)
+            .where(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
+            .select("event_date", "body"))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, tick_dir: str, quarantine_dir: str) -> None:
     """Process one micro-batch of raw messages (see the module docstring).
 
@@ -80,11 +89,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, tick_dir: str, quarantine_dir:
             "event_date", F.date_from_unix_date(
                 F.floor(F.unix_seconds("event_time") / 86400).cast("int")))
         if _has_rows(spark, tick_dir, F.col("batch_id") < batch_id):
-            history = (spark.read.parquet(tick_dir).where(F.col("batch_id") < batch_id)
-                       .select("event_date", "body"))
-            fresh = fresh.join(history, ["event_date", "body"], "left_anti")
-        (fresh.select(*KEPT_COLUMNS, "body", "event_date",
-                      F.lit(batch_id).cast("bigint").alias("batch_id"))
+            fresh = fresh.join(earlier_bodies(spark, fresh, tick_dir, batch_id), ["event_date", "body"],
+                               "left_anti")
+        kept = fresh.select(*KEPT_COLUMNS, "body", "event_date",
+                            F.lit(batch_id).cast("bigint").alias("batch_id"))
+        (for_partitioned_write(kept, "event_date", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(tick_dir))
         (typed.where(F.col("reason").isNotNull())
@@ -114,131 +123,135 @@ def tick_table_schema() -> str:
 
 def read_kept_stream(spark: SparkSession, tick_dir: str, files_per_batch: int | None = None
                      ) -> DataFrame:
-    """The tick table as a stream of newly committed files."""
-    reader = spark.readStream.schema(tick_table_schema())
+    """The tick table as a stream of newly committed files.  Files that a replayed
+    ingest batch has replaced since are skipped; their successors come as well."""
+    reader = spark.readStream.schema(tick_table_schema()).option("ignoreMissingFiles", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(tick_dir)
 
 
-def drop_replayed(kept_stream: DataFrame, horizon: str = "7 days") -> DataFrame:
-    """Drop second copies of a kept tick (same ``msg_id``) from the tick-table
-    stream.  A batch that is rewritten after a failure produces new files with
-    the same rows; copies are identical, so keeping the first is exact.  The
-    watermark on arrival time bounds the remembered ids to ``horizon``."""
-    return (kept_stream.withWatermark("arrived_at", horizon)
-            .dropDuplicatesWithinWatermark(["msg_id"]))
+# --- windowed aggregations -------------------------------------------------------------
 
+MINUTE = ["symbol", "window_start"]
 
-# --- windowed aggregations -------------------------------------------------------------
 
-def bar_aggregates(ticks: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    """One-minute OHLC bars per symbol, as a (streaming or batch) aggregation.
+def minute_sums(ticks: DataFrame, *more_keys: str) -> DataFrame:
+    """What one-minute windows need of each symbol's ticks, in a form that merges."""
+    point = F.struct("event_time", "msg_id", "price")
+    return (ticks.groupBy(*more_keys, "symbol", F.date_trunc("minute", "event_time").alias("window_start"))
+            .agg(F.min(point).alias("first"), F.max(point).alias("last"), F.max("price").alias("high"),
+                 F.min("price").alias("low"), F.sum("qty").alias("volume"),
+                 F.sum(F.col("price") * F.col("qty")).alias("traded"), F.count(F.lit(1)).alias("ticks")))
+
+
+def bars(sums: DataFrame) -> DataFrame:
+    """One-minute OHLC bars per symbol from minute sums of any number of batches."""
+    return (sums.groupBy(*MINUTE)
+            .agg(F.min("first").alias("first"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max("last").alias("last"), F.sum("volume").alias("volume"), F.sum("ticks").alias("ticks"))
+            .select(*MINUTE, F.col("first.price").alias("open"), "high", "low",
+                    F.col("last.price").alias("close"), "volume", "ticks"))
+
+
+def sliding_vwap(sums: DataFrame, minutes: int = 5) -> DataFrame:
+    """Volume-weighted average price of the ``minutes`` that start with each minute."""
+    merged = sums.groupBy(*MINUTE).agg(*[F.sum(c).alias(c) for c in ("traded", "volume", "ticks")])
+    back = F.explode(F.sequence(F.lit(0), F.lit(minutes - 1)))
+    windows = merged.select("*", back.alias("back")).withColumn(
+        "window_start", F.col("window_start") - F.make_dt_interval(mins=F.col("back")))
+    return (windows.groupBy(*MINUTE).agg(*[F.sum(c).alias(c) for c in ("traded", "volume", "ticks")])
+            .select(*MINUTE, F.try_divide("traded", F.nullif(F.col("volume"), F.lit(0))).cast("double")
+                    .alias("vwap"), "volume", "ticks"))
+
+
+def _replace_batches(rows: DataFrame, path: str) -> None:
+    (for_partitioned_write(rows, "batch_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
-    ``allowed_lateness`` sets an event-time watermark; without it every tick
-    counts however late it arrives (the state keeps every window).
-    """
-    if allowed_lateness:
-        ticks = ticks.withWatermark("event_time", allowed_lateness)
-    first = F.min(F.struct("event_time", "msg_id", "price")).alias("o")
-    last = F.max(F.struct("event_time", "msg_id", "price")).alias("c")
-    return (ticks.groupBy("symbol", F.window("event_time", "1 minute").alias("w"))
-            .agg(first, last, F.max("price").alias("high"), F.min("price").alias("low"),
-                 F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("ticks"))
-            .select("symbol", F.col("w.start").alias("window_start"),
-                    F.col("o.price").alias("open"), "high", "low",
-                    F.col("c.price").alias("close"), "volume", "ticks"))
-
-
-def vwap_aggregates(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minute",
-                    allowed_lateness: str | None = None) -> DataFrame:
-    """Sliding-window volume-weighted average price per symbol."""
-    if allowed_lateness:
-        ticks = ticks.withWatermark("event_time", allowed_lateness)
-    sums = (ticks.groupBy("symbol", F.window("event_time", size, slide).alias("w"))
-            .agg(F.sum(F.col("price") * F.col("qty")).alias("pv"),
-                 F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("ticks")))
-    return sums.select("symbol", F.col("w.start").alias("window_start"),
-                       F.try_divide(F.col("pv"), F.nullif(F.col("volume"), F.lit(0)))
-                       .cast("double").alias("vwap"), "volume", "ticks")
-
-
-def _write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def start_changelog_query(aggregated: DataFrame, changes_dir: str, checkpoint_dir: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation in update mode; each micro-batch's updated
-    rows are written to ``changes_dir/batch_id=N``."""
-    writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _write_changes(df, bid, changes_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+def touched_batches(batch: DataFrame) -> list[int]:
+    """The ingest batches that the new files of the tick table belong to."""
+    return sorted(r.batch_id for r in batch.select("batch_id").distinct().collect())
 
-def current_from_changes(spark: SparkSession, changes_dir: str, keys: list[str]) -> DataFrame:
-    """The newest version of every key in a changelog (grouped max by batch)."""
-    changes = spark.read.parquet(changes_dir)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    newest = F.max(F.struct("batch_id", *values)).alias("n")
-    return changes.groupBy(*keys).agg(newest).select(*keys, *[f"n.{c}" for c in values])
+
+def sum_batches(batch: DataFrame, tick_dir: str, sums_dir: str) -> None:
+    """Store the minute sums of the ingest batches that ``batch`` has rows of,
+    taken over all ticks these have in the table."""
+    touched = touched_batches(batch)
+    if touched:
+        whole = batch.sparkSession.read.parquet(tick_dir).where(F.col("batch_id").isin(touched))
+        _replace_batches(minute_sums(whole, "batch_id"), sums_dir)
+
+
+def _start(stream: DataFrame, step, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_minute_sums(kept_stream: DataFrame, tick_dir: str, sums_dir: str, checkpoint_dir: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep the minute sums of the tick table current; ``bars`` and
+    ``sliding_vwap`` read them."""
+    return _start(kept_stream, lambda df, _: sum_batches(df, tick_dir, sums_dir), checkpoint_dir, available_now)
 
 
 # --- late ticks ------------------------------------------------------------------------
 
-def late_ticks(kept: DataFrame, delay_seconds: int = 3600, chunk_width: int = 1 << 16
-               ) -> DataFrame:
+def late_ticks(kept: DataFrame, delay_seconds: int = 3600, chunk_width: int = 1 << 16,
+               seen_before: DataFrame | None = None) -> DataFrame:
     """Ticks whose event time is more than ``delay_seconds`` behind the latest
-    event time already seen for the symbol (in ``msg_id`` arrival order).
+    event time already seen for the symbol (in ``msg_id`` arrival order), where
+    ``seen_before`` (symbol, latest) holds what came before ``kept``.
 
     The running maximum is computed per symbol in ``msg_id`` chunks, so the
     busiest symbol is spread over many tasks.
     """
     seen = chunked_running_max(kept.select("msg_id", "symbol", "event_time"), ["symbol"],
                                "msg_id", "event_time", "latest_seen", chunk_width)
+    if seen_before is not None:
+        seen = seen.join(seen_before, "symbol", "left") \
+            .withColumn("latest_seen", F.greatest("latest_seen", "latest")).drop("latest")
     lateness = (F.unix_micros("latest_seen") - F.unix_micros("event_time")) / 1e6
     return (seen.withColumn("lateness_seconds", lateness.cast("double"))
             .where(F.col("lateness_seconds") > delay_seconds)
             .select("msg_id", "symbol", "event_time", "latest_seen", "lateness_seconds"))
 
 
-LATE_STATE_SCHEMA = "latest long"
-LATE_OUTPUT_SCHEMA = ("msg_id long, symbol string, event_time timestamp, latest_seen timestamp, "
-                      "lateness_seconds double")
-
-
-def _flag_late_group(delay_seconds: int):
-    import numpy as np
-    import pandas as pd
-
-    limit = delay_seconds * 1_000_000
-
-    def step(key, frames, state):
-        batch = pd.concat(list(frames), ignore_index=True).sort_values("msg_id")
-        micros = batch["event_time"].astype("datetime64[us]").astype("int64").to_numpy()
-        start = state.get[0] if state.exists else np.iinfo(np.int64).min
-        running = np.maximum.accumulate(np.concatenate([[start], micros]))
-        before = running[:-1]
-        late = (before != np.iinfo(np.int64).min) & (before - micros > limit)
-        out = batch.loc[late, ["msg_id", "event_time"]].copy()
-        out.insert(1, "symbol", key[0])
-        out["latest_seen"] = pd.to_datetime(before[late], unit="us")
-        out["lateness_seconds"] = (before[late] - micros[late]) / 1e6
-        state.update((int(running[-1]),))
-        yield out[["msg_id", "symbol", "event_time", "latest_seen", "lateness_seconds"]]
-    return step
-
-
-def stream_late_ticks(kept_stream: DataFrame, delay_seconds: int = 3600) -> DataFrame:
-    """Streaming form of ``late_ticks``: per symbol, the state holds the latest
-    event time seen; each micro-batch's ticks are taken in ``msg_id`` order.
-    Late ticks are flagged and kept, not dropped."""
-    return (kept_stream.select("msg_id", "symbol", "event_time")
-            .groupBy("symbol")
-            .applyInPandasWithState(_flag_late_group(delay_seconds), LATE_OUTPUT_SCHEMA,
-                                    LATE_STATE_SCHEMA, "append", "NoTimeout"))
-
+def flag_batches(batch: DataFrame, tick_dir: str, late_dir: str, latest_dir: str, delay_seconds: int) -> None:
+    """Store the late ticks and the latest event times of the ingest batches that
+    ``batch`` has rows of, each against the batches before it."""
+    spark = batch.sparkSession
+    for batch_id in touched_batches(batch):
+        own = F.lit(batch_id).cast("bigint").alias("batch_id")
+        whole = spark.read.parquet(tick_dir).where(F.col("batch_id") == batch_id)
+        before = None
+        if _has_rows(spark, latest_dir, F.col("batch_id") < batch_id):
+            before = (spark.read.parquet(latest_dir).where(F.col("batch_id") < batch_id)
+                      .groupBy("symbol").agg(F.max("latest").alias("latest")))
+        _replace_batches(late_ticks(whole, delay_seconds, seen_before=before).select("*", own), late_dir)
+        _replace_batches(whole.groupBy("symbol").agg(F.max("event_time").alias("latest")).select("*", own), latest_dir)
+
+
+def start_late_ticks(kept_stream: DataFrame, tick_dir: str, late_dir: str, latest_dir: str, checkpoint_dir: str,
+                     delay_seconds: int = 3600, available_now: bool = True) -> StreamingQuery:
+    """Append late ticks to the table ``late_dir`` as they arrive.  They are
+    flagged and stay in the tick table.  Ingest batches come in ``msg_id`` order."""
+    return _start(kept_stream, lambda df, _: flag_batches(df, tick_dir, late_dir, latest_dir, delay_seconds),
+                  checkpoint_dir, available_now)
+
+
+def corrected_bars(kept: DataFrame, late: DataFrame) -> DataFrame:
+    """The one-minute bars that late ticks changed, with and without these ticks."""
+    minute = F.date_trunc("minute", "event_time").alias("window_start")
+    changed = late.groupBy("symbol", minute).agg(F.count(F.lit(1)).alias("late_ticks"))
+    flagged = kept.select("*", minute).join(changed, MINUTE) \
+        .join(late.select("msg_id", F.lit(True).alias("late")), "msg_id", "left")
+    point = F.struct("event_time", "msg_id", "price")
+    on_time = F.col("late").isNull()
+    return (flagged.groupBy(*MINUTE, "late_ticks")
+            .agg(F.max(F.when(on_time, point)).alias("before"), F.max(point).alias("after"),
+                 F.coalesce(F.sum(F.when(on_time, F.col("qty"))), F.lit(0)).alias("on_time_volume"),
+                 F.sum("qty").alias("volume"))
+            .select(*MINUTE, "late_ticks", F.col("before.price").alias("on_time_close"),
+                    F.col("after.price").alias("close"), "on_time_volume", "volume"))

@@ -10,6 +10,8 @@ import re
 import pytest
 
 from crankset.plans import ingest_jobs as ij
+from crankset.sources.catalog import discover_tables
+from crankset.sources.web_pages import page_links
 from tests.conftest import assert_same_rows, check_against_sql, duck_for, rows_of
 
 CASES = [
@@ -72,16 +74,22 @@ HREF = re.compile(r"""(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*')""")
 TITLE = re.compile(r"(?is)<title>(.*?)</title>")
 
 
-def test_page_links_match_python_regex(spark, folder):
-    expected = []
-    for r in spark.read.parquet(f"{folder}/pages.parquet").collect():
-        m = TITLE.search(r.html or "") if r.html is not None else None
-        title = m.group(1).strip() if m else None
-        links = [h[1:-1] for h in HREF.findall(r.html or "")]
-        if not links:
-            expected.append((r.page_id, 0, title, None))
-        expected += [(r.page_id, i, title, link) for i, link in enumerate(links, 1)]
-    assert_same_rows(rows_of(ij.page_links_extract(spark, folder)), expected)
+def test_page_links(spark, folder):
+    """Pages written by hand, each for one rule, and the shape of the stored ones."""
+    pages = {
+        '<TITLE>\n\t Bikes \n</TITLE><a data-href="/wrong" href="/right">x</a>': ("Bikes", ["/right"]),
+        "<a class='x' title=\" href='/no' \" HREF = '/yes?a=1&amp;b'>x</a><a name=top>y</a>": (None, ["/yes?a=1&amp;b"]),
+        '<a\nhref="/1">1</a><abbr href="/no">n</abbr><link href="/no"><a id=b href="/1">2</a>': (None, ["/1", "/1"]),
+        "<title></title><title>second</title>": ("", [None]),
+        "no tags": (None, [None]),
+    }
+    table = spark.createDataFrame([(i, html) for i, html in enumerate(pages)], "page_id long, html string")
+    got = rows_of(page_links(table))
+    want = [(i, n if link else 0, title, link) for i, (title, links) in enumerate(pages.values())
+            for n, link in enumerate(links, 1)]
+    assert_same_rows(got, want)
+    stored = ij.page_links_extract(spark, folder)
+    assert stored.select("page_id").distinct().count() == ij.Tables(spark, folder).pages.count()
 
 
 def test_schema_discovery_reads_types_from_files(spark, sf_dir):
@@ -242,12 +250,12 @@ def test_enrich_and_export_matches_sql_and_rates(spark, folder):
     assert_same_rows(rows_of(ij.enrich_and_export(spark, folder)), expected)
 
 
-def test_schema_discovery_covers_exactly_the_retail_tables(spark, sf_dir):
-    from crankset.sources.tables import RETAIL_TABLES, SCHEMAS
-    got = ij.schema_discovery(spark, sf_dir)
-    assert {r.table_name for r in got.select("table_name").distinct().collect()} == \
-        set(RETAIL_TABLES)
-    assert got.count() == sum(len(SCHEMAS[t].fields) for t in RETAIL_TABLES)
+def test_discovery_names_tables_by_file_or_folder(spark, tmp_path):
+    spark.range(20).repartition(3).write.parquet(f"{tmp_path}/parts.parquet")
+    part = next(p for p in (tmp_path / "parts.parquet").iterdir() if p.suffix == ".parquet")
+    (tmp_path / "single.parquet").write_bytes(part.read_bytes())
+    (tmp_path / "notes.txt").write_text("no table")
+    assert rows_of(discover_tables(spark, str(tmp_path))) == [("parts", "id", 1, "bigint"), ("single", "id", 1, "bigint")]
 
 
 def test_tick_casts_split_every_row_once(spark, folder, tmp_path):

@@ -61,3 +61,58 @@ def test_instants_do_not_depend_on_the_session_time_zone(spark, sf_dir):
         assert signature() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_routine_and_refresh_drop_other_orders_before_summing_lines(spark, sf_dir):
+    from crankset.plans import warehouse as wh
+    t = wh.Tables(spark, sf_dir)
+    recent = t.shop_orders.where("order_date >= '2018-07-01'")
+    for df in (wh.customer_orders_routine(spark, sf_dir), wh.monthly_store_summary(t.order_lines, recent)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Aggregate") == 1 and plan.index("Aggregate") < plan.index("Join")
+
+
+def test_semi_and_anti_joins_meet_distinct_keys(spark, sf_dir):
+    """A hot key on the right side of such a join would meet in one task."""
+    from crankset.plans import subqueries as sq
+    for job in (jq.products_never_ordered, sq.customers_without_orders, sq.recent_buyers_exists,
+                sq.stores_without_orders_in_year, sq.states_with_store_and_customer):
+        plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+        right = plan[max(plan.find("Join LeftSemi"), plan.find("Join LeftAnti")):].split("\n")
+        depth = right[1].index("+-") if "+-" in right[1] else right[1].index(":-")
+        last = next(line for line in reversed(right[1:]) if line[depth:depth + 2] == "+-")
+        assert "Aggregate" in last, plan
+
+
+def test_reference_checks_and_first_orders_split_a_hot_key(spark, sf_dir):
+    from crankset.operators.constraints import Rule, check_rules
+    from crankset.plans.warehouse import Tables
+    t = Tables(spark, sf_dir)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.files.maxPartitionBytes": "100k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        orders = t.shop_orders.repartition(8)
+        rule = Rule("customer", "reference", ("customer_id",), parent=t.shoppers, parent_columns=("customer_id",))
+        checked = check_rules(orders, [rule])
+        checked.collect()
+        assert "skew=true" in plan_of(checked)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_large_partition_values_are_written_by_several_tasks(spark, tmp_path):
+    from crankset.sources.layouts import for_partitioned_write
+    rows = spark.range(300_000, numPartitions=8).selectExpr("uuid() as text", "if(id % 100 = 0, id % 5, 9) as part")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        for_partitioned_write(rows, "part").write.partitionBy("part").parquet(f"{tmp_path}/t")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {p.name: len(list(p.glob("*.parquet"))) for p in (tmp_path / "t").glob("part=*")}
+    assert files["part=9"] > 3 and all(n == 1 for name, n in files.items() if name != "part=9")

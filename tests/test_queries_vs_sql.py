@@ -4,11 +4,13 @@ small table set with nulls, repeated rows and repeated keys."""
 import pytest
 
 from crankset.plans import (catalog_queries as cq, join_queries as jq, labels_views as lv,
-                            price_analytics as pa, rankings as rk, retention as rt,
+                            price_analytics as pa, product_demand as pd, rankings as rk, retention as rt,
                             revenue_cubes as rc, subqueries as sq)
 from tests.conftest import check_against_sql, duck_for
 
 CASES = [
+    (pd.price_change_impact, pd.PRICE_CHANGE_IMPACT_SQL),
+    (pd.products_bought_together, pd.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (cq.customers_in_state_with_phone, cq.CUSTOMERS_IN_STATE_WITH_PHONE_SQL),
     (cq.products_by_year_and_price, cq.PRODUCTS_BY_YEAR_AND_PRICE_SQL),
     (cq.dearest_products, cq.DEAREST_PRODUCTS_SQL),
@@ -66,6 +68,8 @@ def test_matches_sql_on_odd_rows(spark, odd_duck, odd_dir, query, sql):
 
 
 SUBQUERY_CASES = [
+    (pd.price_change_impact, pd.PRICE_CHANGE_IMPACT_SQL),
+    (pd.products_bought_together, pd.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (sq.orders_of_city_customers, sq.ORDERS_OF_CITY_CUSTOMERS_SQL),
     (sq.products_in_named_categories, sq.PRODUCTS_IN_NAMED_CATEGORIES_SQL),
     (sq.customers_without_orders, sq.CUSTOMERS_WITHOUT_ORDERS_SQL),
@@ -92,6 +96,8 @@ def test_subqueries_match_sql_on_odd_rows(spark, odd_duck, odd_dir, query, sql):
 
 
 MORE_CASES = [
+    (pd.price_change_impact, pd.PRICE_CHANGE_IMPACT_SQL),
+    (pd.products_bought_together, pd.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (lv.shipping_speed_bands, lv.SHIPPING_SPEED_BANDS_SQL),
     (lv.stock_status_bands, lv.STOCK_STATUS_BANDS_SQL),
     (lv.contact_fallback, lv.CONTACT_FALLBACK_SQL),
@@ -121,6 +127,8 @@ def test_windows_and_labels_match_sql_on_odd_rows(spark, odd_duck, odd_dir, quer
 
 
 ADDED_CASES = [
+    (pd.price_change_impact, pd.PRICE_CHANGE_IMPACT_SQL),
+    (pd.products_bought_together, pd.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (rt.customer_retention_cohorts, rt.CUSTOMER_RETENTION_COHORTS_SQL),
     (rt.stock_cover_days, rt.STOCK_COVER_DAYS_SQL),
     (rt.store_staff_performance, rt.STORE_STAFF_PERFORMANCE_SQL),
