@@ -59,8 +59,11 @@ def test_merge_refuses_repeated_source_keys(spark):
 
 
 def test_relationship_profile_kinds(spark, sf_dir):
-    got = {(r.left_column, r.right_column): r.kind
-           for r in tc.relationship_profile(spark, sf_dir).collect()}
+    rows = {(r.left_column, r.right_column): r for r in tc.relationship_profile(spark, sf_dir).collect()}
+    got = {pair: r.kind for pair, r in rows.items()}
+    most = tc.Tables(spark, sf_dir).shop_orders.groupBy("customer_id").count().agg({"count": "max"}).first()[0]
+    profile = rows["shoppers.customer_id", "shop_orders.customer_id"]
+    assert (profile.left_max, profile.right_max) == (1, most)
     assert got[("shoppers.customer_id", "shop_orders.customer_id")] == "1:N"
     assert got[("shop_orders.order_id", "order_lines.order_id")] == "1:N"
     assert got[("products.product_id", "stocks.product_id")] == "1:N"
