@@ -113,3 +113,18 @@ def check_against_sql(spark, duck, folder, query, sql, allow_empty=False):
     if not allow_empty:
         assert len(expected) > 0
     assert_same_rows(actual, expected)
+
+
+def roots_of(nodes, links):
+    """The smallest node that each node reaches over the links, by plain search."""
+    parent = {n: n for n in nodes}
+
+    def root(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for a, b in links:
+        a, b = root(a), root(b)
+        parent[max(a, b)] = min(a, b)
+    return {n: root(n) for n in nodes}

@@ -1,14 +1,17 @@
 """Operators on small rows built here, with a hot key, nulls and empty
 inputs, against their plain Spark equivalents."""
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crankset.operators.components import connected_components
 from crankset.operators.relational import (greater_than_all, left_join_small_preserved, not_in,
                                            paginate, top_percent)
 from crankset.operators.windows import chunked_row_number, chunked_running_max, with_neighbour
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_same_rows, roots_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +104,14 @@ def test_handle_missing_strategies(spark):
            handle_missing(df, ["v"], "forward", group_by=["g"], order_by="t").collect()}
     assert fwd == {("a", 1): 10.0, ("a", 2): 10.0, ("a", 3): 30.0, ("a", 4): 30.0,
                    ("b", 1): None, ("b", 2): 5.0}
+
+
+def test_components_of_chains_stars_and_random_graphs(spark):
+    rng = random.Random(3)
+    chain = list(range(1000, 1040))
+    rng.shuffle(chain)
+    links = list(zip(chain, chain[1:])) + [(7, i) for i in range(8, 60)] + [(500, 500)]
+    links += [(rng.randrange(100, 300), rng.randrange(100, 300)) for _ in range(120)]
+    got = connected_components(spark.createDataFrame(links + links[:5] + [(None, 3)], "a long, b long"))
+    assert dict(map(tuple, got.collect())) == roots_of({n for link in links for n in link}, links)
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
