@@ -23,13 +23,25 @@ def cluster_for_lookup(df: DataFrame, columns: Sequence[str], path: str,
      .write.mode("errorifexists").parquet(path))
 
 
-def for_partitioned_write(df: DataFrame, *columns: str) -> DataFrame:
-    """Arrange rows for a write partitioned by ``columns``.
+def write_partitioned(df: DataFrame, path: str, *columns: str, replace: bool = True) -> None:
+    """Write ``df`` with one directory per value of ``columns``.
 
     Rows of one value come together, so a small value gives one file; adaptive
-    execution splits a value that is too large for one task over several.
+    execution splits a value that is too large for one task.  During the write it
+    does not merge small shuffle partitions: one task would otherwise write
+    hundreds of small directories in sequence.
+
+    With ``replace`` the values in ``df`` replace their directories in an existing
+    table and others stay; without it the table must not exist.
     """
-    return df.hint("rebalance", *columns)
+    conf, merging = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = conf.get(merging)
+    conf.set(merging, "false")
+    try:
+        (df.hint("rebalance", *columns).write.mode("overwrite" if replace else "errorifexists")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+    finally:
+        conf.set(merging, before)
 
 
 def month_key(date_col: str) -> Column:
@@ -40,6 +52,5 @@ def month_key(date_col: str) -> Column:
 def partition_for_range(df: DataFrame, date_col: str, path: str,
                         partition_col: str = "order_month") -> None:
     """Write ``df`` with one directory per month of ``date_col``."""
-    (for_partitioned_write(df.withColumn(partition_col, month_key(date_col)), partition_col)
-     .write.mode("errorifexists").partitionBy(partition_col).parquet(path))
+    write_partitioned(df.withColumn(partition_col, month_key(date_col)), path, partition_col, replace=False)
 

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crankset.functions.parsing import parse_tick_fields
 from crankset.operators.windows import chunked_running_max
-from crankset.sources.layouts import for_partitioned_write
+from crankset.sources.layouts import write_partitioned
 
 KEPT_COLUMNS = ["msg_id", "symbol", "price", "qty", "event_time", "venue", "arrived_at"]
 
@@ -93,9 +93,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, tick_dir: str, quarantine_dir:
                                "left_anti")
         kept = fresh.select(*KEPT_COLUMNS, "body", "event_date",
                             F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (for_partitioned_write(kept, "event_date", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch_id").parquet(tick_dir))
+        write_partitioned(kept, tick_dir, "event_date", "batch_id")
         (typed.where(F.col("reason").isNotNull())
          .select("msg_id", "body", "reason", "arrived_at", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -165,11 +163,6 @@ def sliding_vwap(sums: DataFrame, minutes: int = 5) -> DataFrame:
                     .alias("vwap"), "volume", "ticks"))
 
 
-def _replace_batches(rows: DataFrame, path: str) -> None:
-    (for_partitioned_write(rows, "batch_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
 def touched_batches(batch: DataFrame) -> list[int]:
     """The ingest batches that the new files of the tick table belong to."""
     return sorted(r.batch_id for r in batch.select("batch_id").distinct().collect())
@@ -181,7 +174,7 @@ def sum_batches(batch: DataFrame, tick_dir: str, sums_dir: str) -> None:
     touched = touched_batches(batch)
     if touched:
         whole = batch.sparkSession.read.parquet(tick_dir).where(F.col("batch_id").isin(touched))
-        _replace_batches(minute_sums(whole, "batch_id"), sums_dir)
+        write_partitioned(minute_sums(whole, "batch_id"), sums_dir, "batch_id")
 
 
 def _start(stream: DataFrame, step, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -229,8 +222,9 @@ def flag_batches(batch: DataFrame, tick_dir: str, late_dir: str, latest_dir: str
         if _has_rows(spark, latest_dir, F.col("batch_id") < batch_id):
             before = (spark.read.parquet(latest_dir).where(F.col("batch_id") < batch_id)
                       .groupBy("symbol").agg(F.max("latest").alias("latest")))
-        _replace_batches(late_ticks(whole, delay_seconds, seen_before=before).select("*", own), late_dir)
-        _replace_batches(whole.groupBy("symbol").agg(F.max("event_time").alias("latest")).select("*", own), latest_dir)
+        write_partitioned(late_ticks(whole, delay_seconds, seen_before=before).select("*", own), late_dir, "batch_id")
+        write_partitioned(whole.groupBy("symbol").agg(F.max("event_time").alias("latest")).select("*", own), latest_dir,
+                          "batch_id")
 
 
 def start_late_ticks(kept_stream: DataFrame, tick_dir: str, late_dir: str, latest_dir: str, checkpoint_dir: str,

@@ -107,11 +107,11 @@ def test_reference_checks_and_first_orders_split_a_hot_key(spark, sf_dir):
 
 
 def test_large_partition_values_are_written_by_several_tasks(spark, tmp_path):
-    from crankset.sources.layouts import for_partitioned_write
+    from crankset.sources.layouts import write_partitioned
     rows = spark.range(300_000, numPartitions=8).selectExpr("uuid() as text", "if(id % 100 = 0, id % 5, 9) as part")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
-        for_partitioned_write(rows, "part").write.partitionBy("part").parquet(f"{tmp_path}/t")
+        write_partitioned(rows, f"{tmp_path}/t", "part")
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     files = {p.name: len(list(p.glob("*.parquet"))) for p in (tmp_path / "t").glob("part=*")}
