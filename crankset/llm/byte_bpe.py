@@ -9,7 +9,6 @@ form in which training shards store them.
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 import struct
 from collections.abc import Callable, Iterator
@@ -17,16 +16,15 @@ from typing import Any
 
 import pandas as pd
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crankset.llm.common import in_slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct pieces that a worker remembers; beyond it forgets them and starts anew.
-REMEMBERED_PIECES = 300_000
-# Rows of a batch that are encoded before they are handed on.
-ROWS_AT_ONCE = 500
+# Distinct pieces that a task remembers; beyond it forgets them and starts anew.
+REMEMBERED_PIECES = 200_000
 # Up to this many bytes a plain search for the next merge is fastest.
 SHORT_PIECE = 64
 
@@ -106,11 +104,6 @@ class Encoder(dict):
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I"))) if ids else b""
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(table: Broadcast, pattern: str) -> Encoder:
-    return Encoder(table.value, pattern)
-
-
 class ByteBpe:
     """Column functions that encode and decode by one rank table.
 
@@ -124,10 +117,9 @@ class ByteBpe:
         def column_function(kind: str, convert: Callable[[Encoder, Any], Any]) -> Callable[[Column], Column]:
             @F.pandas_udf(kind)
             def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-                encoder = _encoder(shared, pattern)
-                for values in batches:
-                    for start in range(0, len(values), ROWS_AT_ONCE):
-                        yield pd.Series([convert(encoder, v) for v in values[start:start + ROWS_AT_ONCE]], dtype=object)
+                encoder = Encoder(shared.value, pattern)
+                for values in in_slices(batches):
+                    yield pd.Series([convert(encoder, v) for v in values], dtype=object)
             return run
 
         self.encode = column_function("binary", Encoder.encode)

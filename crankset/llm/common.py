@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
+from collections.abc import Iterator
+from typing import Any
+
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
-
-from crankset.session import checkpoint_root
 
 _U = np.uint64
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, its lineage cut.
+def return_memory() -> None:
+    """Give freed memory back to the system.  Idle Python workers live on beside the
+    next stages of an executor, and allocators would keep it for them."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError):  # only the GNU C library has this call
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def in_slices(batches: Iterator[Any], rows: int = 500) -> Iterator[Any]:
+    """Batches of one column, or of a tuple of columns, cut into pieces of ``rows`` rows.
 
-    A lost executor then costs a reread, not a recomputation, and a table that
-    feeds several later steps is computed once.
+    A batch of long texts is large.  Cut up, its results are handed on a few at a
+    time, and it is freed before the next one is read.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for start in range(0, len(columns[0]), rows):
+            part = tuple(c.iloc[start:start + rows].copy() for c in columns)
+            yield part if isinstance(batch, tuple) else part[0]
+        del batch, columns
+    return_memory()
 
 
 def mix64(x: np.ndarray) -> np.ndarray:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crankset.llm.common import in_slices
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 DIMENSIONS = 16
@@ -149,7 +151,7 @@ def identify_language(model: LanguageModel, text: Column) -> Column:
 
     @F.pandas_udf(known)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.DataFrame([model.predict(t) for t in texts], columns=known.names)
 
     return predict(text)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crankset.llm.common import runs_of, word_hashes
+from crankset.llm.common import in_slices, runs_of, word_hashes
 
 # The opening words of common licences and the notices that name them.
 TEMPLATES = {
@@ -169,7 +169,7 @@ def license_scan(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     @F.pandas_udf("array<struct<license:string,coverage:double,start:int,end:int>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in in_slices(batches):
             out = []
             for text in texts:
                 found = scan(text.encode(), index, coverage) if text else []

@@ -19,9 +19,11 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from crankset.llm.common import mix64, saved, shingle_set
-from crankset.llm.components import connected_components
+from crankset.llm.common import in_slices, mix64, shingle_set
+from crankset.operators.components import connected_components
+from crankset.session import saved
 
 _U = np.uint64
 _VALUE_BITS = 40
@@ -62,7 +64,7 @@ def sketched(items: DataFrame, shingle_words: int, bands: int, rows: int) -> Dat
 
     @F.pandas_udf("n long, print binary, keys array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in in_slices(batches):
             out = []
             for text in texts:
                 s = shingle_set(text, shingle_words)
@@ -77,8 +79,9 @@ def _sets(items: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     """The shingle sets (id, shingles) of the items whose id is in ``ids``."""
 
     @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, shingle_words).view(np.int64) for t in texts], dtype=object)
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in in_slices(batches):
+            yield pd.Series([shingle_set(t, shingle_words).view(np.int64) for t in texts], dtype=object)
 
     return (items.join(ids, "id", "left_semi")
             .select("id", shingles(F.col("text").cast("binary")).alias("shingles")))
@@ -99,7 +102,30 @@ def _at_least(percent: int) -> Column:
     return 100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)
 
 
-def similar_links(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+BITS = 4  # of each coordinate, kept in a short sketch
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def short_sketch(sets: pd.Series) -> pd.Series:
+    """192 coordinates with a few bits each: what differs in a coordinate differs in
+    half its bits, so the bits that differ estimate the similarity."""
+    def of(shingles: np.ndarray) -> np.ndarray:
+        low = (similarity_sketch(shingles.view(_U), 192) & _U((1 << BITS) - 1)).reshape(-1, 64 // BITS)
+        return np.bitwise_or.reduce(low << (np.arange(64 // BITS, dtype=_U) * _U(BITS)), axis=1).view(np.int64)
+    return pd.Series([of(np.asarray(s)) for s in sets], dtype=object)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether short sketches differ in no more bits than at the limit plus five
+    standard deviations."""
+    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(192 * BITS // 64)), F.lit(0))
+    apart = 1 - percent / 100
+    spread = math.sqrt(192 * apart * ((1 - apart) * (BITS / 2) ** 2 + BITS / 4))
+    return differ <= 192 * apart * BITS / 2 + 5 * spread
+
+
+def similar_links(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
+                  large_sets: bool = True) -> DataFrame:
     """Links (a, b) that connect all similar members of ``buckets`` (id, key);
     ``sets_of`` gives the shingle sets (id, shingles) of a table of ids.
 
@@ -108,7 +134,9 @@ def similar_links(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     their pivots first, so a bucket of n copies costs n comparisons.  Only
     members that this leaves outside their pivot's component are then held
     against the rest of its group, inside the join, which puts out links and not
-    pairs; so no link between components is lost.
+    pairs; so no link between components is lost.  Two members that meet in several
+    groups are compared in one, and ``large_sets`` only if their short sketches allow
+    it.
     """
     shared = saved(buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                    .where("low < high").select("key"))
@@ -131,16 +159,30 @@ def similar_links(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
 
     group = saved(rooted(rooted(compared, "a"), "b")
                   .withColumnsRenamed({"a": "pivot", "root_a": "root_pivot"}))
+    # At most one pivot for each bucket that a member is in.
+    group = group.join(group.groupBy("b").agg(F.collect_set("pivot").alias("pivots")), "b")
     outside = group.where("root_b != root_pivot").select(
-        "pivot", F.col("b").alias("a"), F.col("root_b").alias("root_a"), F.col("distance").alias("distance_a"))
+        "pivot", F.col("b").alias("a"), F.col("root_b").alias("root_a"), F.col("distance").alias("distance_a"),
+        F.col("pivots").alias("pivots_a"))
     rest = group.join(outside.select("pivot").distinct(), "pivot").select(
-        "pivot", "b", "root_b", F.col("distance").alias("distance_b"), (F.col("root_b") != F.col("root_pivot")).alias("both"))
+        "pivot", "b", "root_b", F.col("pivots").alias("pivots_b"), F.col("distance").alias("distance_b"), (F.col("root_b") != F.col("root_pivot")).alias("both"))
     # Jaccard distance is a metric: what lies at other distances from the pivot is too far apart.
     near = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - percent / 100 + 1e-9
-    late = outside.join(_of(sets, "a"), "a").alias("x").join(
-        rest.join(_of(sets, "b"), "b").alias("y"),
+    once = F.array_min(F.array_intersect("pivots_a", "pivots_b")) == F.col("x.pivot")
+    if large_sets:
+        short = saved(sets.join(group.select(F.col("b").alias("id")).distinct(), "id")
+                      .withColumn("bits", short_sketch("shingles")))
+        near &= _may_be_similar(percent)
+    else:
+        short = sets.withColumn("bits", F.lit(None))
+
+    def with_set(rows: DataFrame, side: str) -> DataFrame:
+        return rows.join(short.toDF(side, f"set_{side}", f"bits_{side}"), side)
+
+    late = with_set(outside, "a").alias("x").join(
+        with_set(rest, "b").alias("y"),
         (F.col("x.pivot") == F.col("y.pivot")) & (F.col("root_a") != F.col("root_b"))
-        & (~F.col("both") | (F.col("a") < F.col("b"))) & near & _at_least(percent))
+        & (~F.col("both") | (F.col("a") < F.col("b"))) & near & once & _at_least(percent))
     return saved(links.union(late.select("a", "b")))
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crankset.llm.common import mix64, saved
+from crankset.llm.common import mix64
 from crankset.llm.vectors import directions, stacked, unit_vector
+from crankset.session import saved
 
 _U = np.uint64
 

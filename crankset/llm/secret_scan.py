@@ -18,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crankset.llm.common import in_slices
+
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                       re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -81,7 +83,7 @@ SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Struc
 @F.pandas_udf(SPANS)
 def _spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     packer = usual_code_packer()
-    for texts in batches:
+    for texts in in_slices(batches):
         yield pd.Series([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in secret_spans(t, packer)]
                          if t else [] for t in texts], dtype=object)
 
@@ -89,7 +91,7 @@ def _spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 @F.pandas_udf(T.StringType())
 def _redacted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     packer = usual_code_packer()
-    for texts in batches:
+    for texts in in_slices(batches):
         out = []
         for text in texts:
             parts, done = [], 0

@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crankset.llm.common import mix64, saved
+from crankset.llm.common import in_slices, mix64
 from crankset.operators.windows import chunked_row_number
+from crankset.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 _U = np.uint64
@@ -207,23 +208,25 @@ def mixed_documents(documents: DataFrame, mix: DataFrame, id_column: str = "doc_
     name = "__pieces"
 
     @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series, pieces: pd.Series) -> pd.Series:
-        return pd.Series([taken_texts(t, p) for t, p in zip(texts, pieces)], dtype=object)
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for columns in in_slices(batches):
+            yield pd.Series([taken_texts(*row) for row in zip(*columns)], dtype=object)
 
     drawn = mix.where("taken > 0").select(F.col(id_column).alias("__id"), F.col("pieces").alias(name))
     joined = documents.join(drawn, documents[id_column] == drawn["__id"])
     others = [F.col(c) for c in documents.columns if c != text_column]
-    return (joined.select(*others, F.explode(cut(F.col(text_column), F.col(name))).alias(text_column))
+    return (joined.select(*others, F.explode(cut(text_column, *[F.col(name)[c] for c in ("turn", "begin", "end")]))
+                          .alias(text_column))
             .select(*documents.columns))
 
 
-def taken_texts(text: str, pieces: Sequence[dict]) -> list[str]:
+def taken_texts(text: str, turns: Sequence[int], begins: Sequence[int], ends: Sequence[int]) -> list[str]:
     """The text of each pass: its drawn word ranges, adjacent ones united."""
     words = [m.span() for m in re.finditer(WORD, text)]
     out = []
-    for turn in sorted({p["turn"] for p in pieces}):
+    for turn in sorted(set(turns)):
         ranges: list[list[int]] = []
-        for begin, end in sorted((p["begin"], p["end"]) for p in pieces if p["turn"] == turn):
+        for begin, end in sorted((b, e) for t, b, e in zip(turns, begins, ends) if t == turn):
             if ranges and ranges[-1][1] == begin:
                 ranges[-1][1] = end
             else:

@@ -65,9 +65,8 @@ def test_mix_of_nothing(spark):
 
 
 def test_texts_of_partly_drawn_documents():
-    pieces = [{"turn": 0, "begin": 0, "end": 2}, {"turn": 0, "begin": 2, "end": 3}, {"turn": 0, "begin": 4, "end": 5},
-              {"turn": 1, "begin": 0, "end": 5}]
-    assert source_mix.taken_texts(" a b\nc d e ", pieces) == ["a b\nc\ne", " a b\nc d e "]
+    turns, begins, ends = [0, 0, 0, 1], [0, 2, 4, 0], [2, 3, 5, 5]
+    assert source_mix.taken_texts(" a b\nc d e ", turns, begins, ends) == ["a b\nc\ne", " a b\nc d e "]
 
 
 def test_longest_first():

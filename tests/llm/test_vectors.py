@@ -4,7 +4,7 @@ import numpy as np
 
 from crankset.llm.nearest_vectors import nearest_vectors
 from crankset.llm.similar_vectors import least_count, similar_vectors
-from tests.llm.test_duplicates import roots_of
+from tests.conftest import roots_of
 
 VECTORS = "vec_id long, embedding array<double>, label int, score string"
 UNUSABLE = [None, [], [0.0] * 32, [float("nan")] * 32, [None] + [1.0] * 31, [float("inf")] + [0.0] * 31]
