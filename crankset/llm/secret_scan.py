@@ -1,7 +1,7 @@
 """Credentials in text, by known forms and by compression novelty.
 
-Three known forms are matched by pattern.  Beyond them, a long string after a
-sensitive word is measured: how many bytes does it add to a zstandard frame of
+Three known forms are matched by pattern.  Beyond them, each long string near a
+sensitive word before it is measured: how many bytes does it add to a zstandard frame of
 its surroundings, primed with a dictionary of usual code and identifiers?  Names
 and prose repeat what is there already and cost little; keys cost nearly their
 own entropy and are reported.
@@ -26,10 +26,16 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-# A long unbroken string within 40 characters after a sensitive word, same line.
-SENSITIVE = re.compile(r"(?:password|passwd|pwd|secret|token|key|credential|authorization|bearer|signature)"
-                       r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,})", re.IGNORECASE | re.ASCII)
-SENSITIVE_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "authorization", "bearer", "signature")
+# What announces a credential: a sensitive word, or the id that belongs to a secret key.
+SENSITIVE = re.compile(r"password|passwd|pwd|secret|token|key|credential|authorization|bearer|signature"
+                       r"|(?-i:AKIA[A-Z0-9]{12,})", re.IGNORECASE | re.ASCII)
+# A long unbroken string, or the short last line of an armoured key.
+UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{20,}={0,2}|[A-Za-z0-9+/]{1,19}={0,2}(?=\s{1,2}-----END ))")
+LEAST_LENGTH = 20
+# Characters between a string and what announces it; harmless strings between them do not count.
+DISTANCE = 40
+SENSITIVE_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "authorization", "bearer", "signature",
+                   "akia")
 
 # What usually stands near keys without being one: code words and identifiers.
 USUAL_CODE = b"""
@@ -58,6 +64,42 @@ def usual_code_packer() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=9, dict_data=usual, write_content_size=False)
 
 
+def novel_spans(text: str, known: list[tuple[int, int, int]],
+                packer: zstandard.ZstdCompressor) -> Iterator[tuple[int, int]]:
+    """Incompressible strings that stand near a sensitive word, outside ``known`` spans.
+
+    A credential announces what follows it, so all lines of a key and all parts of
+    a token are measured, however far they are from the word.  Strings that adjoin
+    are no part of each other's surroundings: lines of one key would look usual there.
+    """
+    strings = [m.span() for m in UNBROKEN.finditer(text)]
+    outside = list(strings)  # where the surroundings of each end and begin again
+    for i in range(1, len(strings)):
+        if strings[i][0] - strings[i - 1][1] <= 2:
+            outside[i] = (outside[i - 1][0], strings[i][1])
+    for i in reversed(range(1, len(strings))):
+        if strings[i][0] - strings[i - 1][1] <= 2:
+            outside[i - 1] = (outside[i - 1][0], outside[i][1])
+    words, at = [m.end() for m in SENSITIVE.finditer(text)], 0
+    announced = -DISTANCE - 1
+    for (whole, end), (before, after) in zip(strings, outside):
+        start = max([whole, *(e for s, _, e in known if s < end and whole < e)])
+        while at < len(words) and words[at] <= start:
+            announced, at = max(announced, words[at]), at + 1
+        if start - announced <= DISTANCE:
+            ending = end - whole < LEAST_LENGTH
+            if start > whole and end - start < LEAST_LENGTH:
+                announced = end  # known already
+            elif ending or novelty(text[max(0, before - SURROUNDINGS):before], text[start:end],
+                                   text[after:after + SURROUNDINGS], packer) >= NOVEL_SHARE:
+                yield start, end
+                announced = end
+            else:
+                announced += end - start
+        while at < len(words) and words[at] <= end:
+            announced, at = end, at + 1
+
+
 def secret_spans(text: str, packer: zstandard.ZstdCompressor) -> list[tuple[int, int, int]]:
     """Spans (start, index in KINDS, end) in code points, in this order."""
     found = [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
@@ -65,14 +107,7 @@ def secret_spans(text: str, packer: zstandard.ZstdCompressor) -> list[tuple[int,
     lowered = text.lower()
     if any(word in lowered for word in SENSITIVE_WORDS):
         found += [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 8]
-        known = sorted(found)
-        for m in SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            if any(s < end and start < e for s, _, e in known):
-                continue
-            before, after = text[max(0, start - SURROUNDINGS):start], text[end:end + SURROUNDINGS]
-            if novelty(before, m[1], after, packer) >= NOVEL_SHARE:
-                found.append((start, 3, end))
+        found += [(start, 3, end) for start, end in novel_spans(text, list(found), packer)]
     return sorted(found)
 
 
