@@ -11,6 +11,7 @@ lists, and each shard orders its blocks by a local shuffle.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from crankset.operators.windows import chunked_row_number
 from crankset.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
+MOST_BLOCKS = 900_000_000  # drawn in all; the exact sampler ends at a billion
 _U = np.uint64
 
 
@@ -46,8 +48,8 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], share: float, m
 def hypergeometric(rng: np.random.Generator, blocks: np.ndarray, drawn: int) -> np.ndarray:
     """How many of ``drawn`` blocks come from each source, drawn without return.
 
-    Beyond a billion blocks, where the exact sampler ends, the normal limit of
-    the same distribution is rounded; the quotas still add up exactly.
+    Beyond a billion blocks, which ``plan_sources`` never asks for, the normal limit
+    of the same distribution is rounded; the quotas still add up exactly.
     """
     out, rest = np.zeros_like(blocks), int(blocks.sum())
     for i, good in enumerate(map(int, blocks)):
@@ -115,11 +117,13 @@ def plan_sources(sizes: dict[str | None, int], weights: Sequence[float] = (3, 1,
     code point order, the null source last.
 
     A block has ``block_words`` words, or a 200th of a source that is so small
-    that such blocks would be too coarse for its target.
+    that such blocks would be too coarse for its target.  In a huge corpus blocks
+    are longer, so that their number stays within what can be drawn exactly.
     """
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
     words = [sizes[name] for name in names]
     targets = target_sizes(words, [weights[i % len(weights)] for i in range(len(names))], share, most)
+    block_words = max(block_words, math.ceil(sum(targets) / MOST_BLOCKS))
     lengths = [max(1, min(block_words, n // 200)) for n in words]
     counts = [-(-n // length) for n, length in zip(words, lengths)]
     taken = np.array([round(target * count / max(n, 1)) for target, count, n in zip(targets, counts, words)],

@@ -90,3 +90,12 @@ def test_balanced_shards(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(h) == 1 for h in homes.values())
     assert shards.balanced_shards(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_blocks_of_a_huge_corpus_are_drawn_exactly():
+    for words in (10**6, 10**11, 10**13, 10**15):
+        plans = source_mix.plan_sources({"a": words, "b": 2 * words, "c": 1000, None: words // 3})
+        assert sum(int(p.upto[-1]) for p in plans.values()) < 10**9
+        for plan in plans.values():
+            assert abs(int(plan.upto[-1]) * plan.block_words - plan.target) <= 0.01 * plan.target
+        assert plans["b"].block_words == 256 or words > 10**10
