@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankset.llm import (byte_bpe, language_id, license_scan, near_duplicates, nearest_vectors,
-                          repeated_passages, secret_scan, shards, similar_vectors, source_mix)
+from crankset.llm import (byte_bpe, contamination, language_id, license_scan, near_duplicates,
+                          nearest_vectors, repeated_passages, secret_scan, shards, similar_vectors, source_mix)
 from crankset.sources.tables import read_table
 
 
@@ -88,3 +88,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_in_many_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that repeat across documents, and in which documents they would be cut."""
     return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in benchmark items, and in which."""
+    found = contamination.benchmark_matches(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                            read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"])))
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
