@@ -15,15 +15,16 @@ def words_of(text):
 
 def hits_by_search(text, items, length=10):
     words = [w for w in words_of(text) if w]
-    hit, found = set(), set()
+    joined, hit, found = f" {' '.join(words)} ", set(), set()
     for item, item_text in items:
         sought = [w for w in words_of(item_text) if w]
         size = min(length, len(sought))
         for start in range(len(sought) - size + 1 if size else 0):
-            for at in range(len(words) - size + 1):
-                if words[at:at + size] == sought[start:start + size]:
-                    hit |= set(range(at, at + size))
-                    found.add(str(item))
+            window, at = f" {' '.join(sought[start:start + size])} ", -1
+            while (at := joined.find(window, at + 1)) >= 0:
+                first = joined.count(" ", 0, at)
+                hit |= set(range(first, first + size))
+                found.add(str(item))
     return len(words), len(hit), found
 
 
@@ -70,6 +71,5 @@ def test_stored_documents(spark, odd_dir):
     got = queries.contaminated_documents(spark, odd_dir).collect()
     texts = spark.read.parquet(f"{odd_dir}/documents.parquet").collect()
     items = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/benchmark.parquet").collect()]
-    expected = sorted(hits_by_search(r.text, items)[1] for r in texts if len(r.text or "") < 2000)
-    assert len(got) == len(texts) and sum(r.contaminated for r in got) > 0
-    assert set(expected) - {0} <= {r.n_hit for r in got}
+    expected = {(r.doc_id, *hits_by_search(r.text, items)[:2]) for r in texts}
+    assert {(r.doc_id, r.n_words, r.n_hit) for r in got} == expected and any(r.contaminated for r in got)
