@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankset.llm import (byte_bpe, contamination, language_id, license_scan, near_duplicates,
-                          nearest_vectors, repeated_passages, secret_scan, shards, similar_vectors, source_mix)
+                          nearest_vectors, repeated_passages, secret_scan, shards, similar_vectors, source_mix,
+                          token_alignment)
 from crankset.sources.tables import read_table
 
 
@@ -98,3 +99,14 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer cover each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.aligned_tokens(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"),
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.link_counts(aligned.withColumn("groups_sha256", digest).drop("text", "groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_inside")
