@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import contextlib
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+
+from crankset.session import new_work_dir
 
 _U = np.uint64
 
@@ -37,6 +41,30 @@ def in_slices(batches: Iterator[Any], rows: int = 500) -> Iterator[Any]:
     return_memory()
 
 
+def sized_slices(texts: Sequence[str | bytes | None] | pa.Array, characters: int) -> Iterator[slice]:
+    """Consecutive rows with about ``characters`` in all; a longer text has one of its own."""
+    if isinstance(texts, pa.Array):
+        lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    else:
+        lengths = [len(t) if t else 0 for t in texts]
+    start = total = 0
+    for row, length in enumerate(lengths):
+        if total and total + length > characters:
+            yield slice(start, row)
+            start, total = row, 0
+        total += length
+    if start < len(lengths):
+        yield slice(start, len(lengths))
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read again: it cuts the
+    lineage as a checkpoint does, and large tables take less room."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit finaliser: every input bit moves every output bit."""
     x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)

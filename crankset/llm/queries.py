@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankset.llm import (byte_bpe, contamination, language_id, license_scan, near_duplicates,
+from crankset.llm import (byte_bpe, collocations, contamination, language_id, license_scan, near_duplicates,
                           nearest_vectors, repeated_passages, secret_scan, shards, similar_vectors, source_mix,
                           token_alignment)
 from crankset.sources.tables import read_table
@@ -110,3 +110,8 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return token_alignment.link_counts(aligned.withColumn("groups_sha256", digest).drop("text", "groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_inside")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
