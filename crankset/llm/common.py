@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -41,7 +42,7 @@ def in_slices(batches: Iterator[Any], rows: int = 500) -> Iterator[Any]:
     return_memory()
 
 
-def sized_slices(texts: Sequence[str | bytes | None] | pa.Array, characters: int) -> Iterator[slice]:
+def sized_slices(texts: pd.Series | pa.Array, characters: int) -> Iterator[slice]:
     """Consecutive rows with about ``characters`` in all; a longer text has one of its own."""
     if isinstance(texts, pa.Array):
         lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
@@ -57,6 +58,15 @@ def sized_slices(texts: Sequence[str | bytes | None] | pa.Array, characters: int
         yield slice(start, len(lengths))
 
 
+def in_sized_slices(batches: Iterator[pd.Series], characters: int) -> Iterator[pd.Series]:
+    """Batches of texts cut into pieces of about ``characters``, however long the texts are."""
+    for batch in batches:
+        for rows in sized_slices(batch, characters):
+            yield batch.iloc[rows].copy()
+        del batch
+    return_memory()
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read again: it cuts the
     lineage as a checkpoint does, and large tables take less room."""

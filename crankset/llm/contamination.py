@@ -18,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crankset.llm.common import in_slices, runs_of, word_hashes
+from crankset.llm.common import in_sized_slices, runs_of, word_hashes
 from crankset.session import saved
 
 MATCHES = "array<struct<item:string,item_word:int,first_word:int,last_word:int>>"
-SHARD_ROWS = 2000
+SHARD_CHARACTERS = 6_000_000
 # A-Z to a-z, and all other ASCII but letters and digits to blanks.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 BREAK = np.uint64(0)  # stands between documents; no word has it
@@ -146,7 +146,7 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str, block_bytes:
 def _search(windows: Broadcast) -> Callable[[Column], Column]:
     @F.pandas_udf(f"n_words long, matches {MATCHES}")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in in_slices(batches, SHARD_ROWS):
+        for texts in in_sized_slices(batches, SHARD_CHARACTERS):
             yield matches_of(texts, windows.value)
     return search
 

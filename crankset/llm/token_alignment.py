@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crankset.llm.byte_bpe import SPLIT_PATTERN
-from crankset.llm.common import in_slices
-from crankset.session import new_work_dir
+from crankset.llm.common import in_sized_slices, written
 
 # Links of documents that share one block: what a task later holds at once.
 BLOCK_LINKS = 4_000_000
+SLICE_CHARACTERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -211,7 +211,7 @@ def aligned_tokens(documents: DataFrame, byte_level_path: str, piece_path: str,
                   "times array<int>, block long")
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner, block, links = Aligner(byte_level_tokens(files.value[0]), piece_tokens(files.value[1])), 0, BLOCK_LINKS
-        for texts in in_slices(batches):
+        for texts in in_sized_slices(batches, SLICE_CHARACTERS):
             if links >= BLOCK_LINKS:
                 block, links = uuid.uuid4().int >> 65, 0
             found = aligner.align(texts)
@@ -236,15 +236,9 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     block of documents gets the part of the vector that it uses, so no task and no
     broadcast holds all pairs.
     """
-    spark = aligned.sparkSession
-    path = new_work_dir(spark, "aligned-tokens")
-    aligned.write.parquet(path)
-    aligned = spark.read.parquet(path)
-    used = aligned.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("link")) \
-        .groupBy("block", F.col("link.pairs").alias("pair")).agg(F.sum("link.times").alias("times"))
-    used_path = new_work_dir(spark, "aligned-pairs")
-    used.write.parquet(used_path)
-    used = spark.read.parquet(used_path)
+    aligned = written(aligned, "aligned-tokens")
+    used = written(aligned.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("link"))
+                   .groupBy("block", F.col("link.pairs").alias("pair")).agg(F.sum("link.times").alias("times")), "aligned-pairs")
     totals = used.groupBy("pair").agg(F.sum("times").alias("count")).withColumn("b", F.expr("pair & 4294967295"))
     highest = totals.groupBy("b").agg(F.max("count").alias("highest"))
     vector = used.select("block", "pair").join(
