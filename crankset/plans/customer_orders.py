@@ -65,13 +65,13 @@ def customer_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum("orders"), F.lit(0)).alias("orders")))
 
 
-def open_order_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store stock reserved for open orders, oldest first, and what stays short.
+def allocate_open_orders(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The lines of open orders with what they get, oldest first, and the stock left
+    per store and product; both are written.
 
     Running demand is a prefix sum in chunks of a week, so the lines of a popular
-    product do not meet in one task.  Writes the stock left per store and product.
+    product do not meet in one task.
     """
-    t = Tables(spark, data_dir)
     orders = t.shop_orders.where("order_status in (1, 2)").select("order_id", "store_id", "order_date")
     demand = saved(t.order_lines.dropDuplicates(["order_id", "item_id"]).where("quantity > 0")
                    .select("order_id", "item_id", "product_id", "quantity").join(orders, "order_id")
@@ -86,10 +86,15 @@ def open_order_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_id", "item_id", "store_id", "product_id", "quantity", "allocated",
                 (F.col("quantity") - F.col("allocated")).alias("shortage")), "order_allocations")
     taken = saved(served.groupBy("store_id", "product_id").agg(F.sum("allocated").alias("taken")))
-    write_snapshot(stock.join(taken, ["store_id", "product_id"], "left").select(
+    left = write_snapshot(stock.join(taken, ["store_id", "product_id"], "left").select(
         "store_id", "product_id", (F.col("stock") - F.coalesce("taken", F.lit(0))).cast("int").alias("quantity")),
         "stock_left")
-    return served
+    return served, left
+
+
+def open_order_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store stock reserved for open orders, oldest first, and what stays short."""
+    return allocate_open_orders(Tables(spark, data_dir))[0]
 
 
 OPEN_ORDER_ALLOCATION_SQL = """

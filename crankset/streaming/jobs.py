@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crankset.operators.mutations import write_snapshot
 from crankset.session import new_work_dir
 from crankset.sources.tables import SCHEMAS, Tables
-from crankset.streaming import customers, sensors, ticks
+from crankset.streaming import customers, order_documents, sensors, ticks
 
 
 def replay(rows: DataFrame, order: str, folder: str, start: Callable[[DataFrame], StreamingQuery],
@@ -86,3 +87,17 @@ def city_sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
            lambda raw: sensors.start_sensor_metrics(sensors.readings_from_events(raw), f"{work}/parts",
                                                     f"{work}/checkpoint"))
     return sensors.read_sensor_metrics(spark, f"{work}/parts")
+
+
+def order_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with their lines, after both have been read as streams of their own.
+
+    Writes the lines whose order never came.
+    """
+    t, work = Tables(spark, data_dir), new_work_dir(spark, "order_documents")
+    for name in ("order_lines", "shop_orders"):
+        replay(getattr(t, name).select(*SCHEMAS[name].names), "order_id", f"{work}/landing/{name}",
+               lambda raw: order_documents.start_arrivals(raw, f"{work}/{name}", f"{work}/checkpoint/{name}"))
+    orders, lines = spark.read.parquet(f"{work}/shop_orders"), spark.read.parquet(f"{work}/order_lines")
+    write_snapshot(order_documents.lines_without_order(orders, lines), "lines_without_order")
+    return order_documents.order_documents(orders, lines)
