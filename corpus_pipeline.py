@@ -4,9 +4,9 @@ Each stage takes the documents that the one before left, written as Parquet and
 read again, so a failed run can be resumed there and no lineage grows.  All but
 the last return the columns of ``documents``.
 
-Null texts, and texts without a letter, end at the first stage.  Documents need
-an id: those without one end at the second.  Columns beyond the known ones pass
-through.  Empty tables pass through every stage.
+Null texts, and texts without a letter, end at the first stage.  Documents without
+an id are documents like others; of copies, one with an id stays.  Columns beyond the
+known ones pass through.  Empty tables pass through every stage.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``__key`` that is never null: the id, or above all ids a hash of the row."""
+    of_row = F.xxhash64(*docs.columns).bitwiseAND((1 << 62) - 1) + (1 << 62)
+    return docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), of_row))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the language model rejects; fill in the languages that are missing."""
     model = fit_language_model(docs)
@@ -39,8 +45,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of repeated rows."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates()
+    keyed = _with_key(docs)
+    kept = near_duplicates(keyed, "__key").where("kept").select("__key")
+    return keyed.join(kept, "__key", "left_semi").select(*docs.columns).dropDuplicates()
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +60,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document appears once for each pass over its source that takes some of it.
     """
-    return _with_text(docs, mixed_documents(docs, mix_sources(docs)))
+    keyed = _with_key(docs)
+    return _with_text(docs, mixed_documents(keyed, mix_sources(keyed, "__key"), "__key"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,6 +87,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str = "ve
     over 95 % of the true neighbours even among vectors without any clusters;
     fewer ``probes`` or more ``hashes`` read less and find less.
 
+    A query whose buckets hold fewer than ``count`` vectors is compared with all of
+    its length, so it gets as many as there are.
+
     A bucket with more than ``block_rows`` vectors is dealt in blocks of about that
     size, so a crowded one never meets in one task.  Vectors that are null, empty or zero or
     hold null or non-finite components take no part, and vectors of different
@@ -108,12 +111,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str = "ve
 
         return rows.withColumn("key", F.explode(keys("unit")))
 
-    stored = saved(with_keys(usable(vectors), 1))
-    crowd = saved(stored.groupBy("key").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")))
-    stored = stored.join(crowd, "key") \
-        .select("id", "unit", "key", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
-    asked = with_keys(usable(queries), probes).join(crowd, "key") \
-        .select("id", "unit", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    def in_blocks(stored: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both with a block of their key: a stored row has one, a query all of them."""
+        crowd = saved(stored.groupBy("key").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")))
+        block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        return tuple(rows.join(crowd, "key").select("id", "unit", "key", of.alias("block"))
+                     for rows, of in ((stored, block), (asked, every)))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -124,10 +128,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str = "ve
                 found += nearest_of(stacked(part["unit"].tolist()), part["id"].to_numpy(), units, ids, count)
         return pd.DataFrame(found, columns=["query_id", "id", "score"])
 
-    found = (asked.groupBy("key", "block").cogroup(stored.groupBy("key", "block"))
-             .applyInPandas(compare, "query_id long, id long, score double")
-             .where(F.col("score") > float("-inf")))
+    def nearest(stored: DataFrame, asked: DataFrame) -> DataFrame:
+        stored, asked = in_blocks(stored, asked)
+        return (asked.groupBy("key", "block").cogroup(stored.groupBy("key", "block"))
+                .applyInPandas(compare, "query_id long, id long, score double")
+                .where(F.col("score") > float("-inf"))
+                .groupBy("query_id", "id").agg(F.max("score").alias("score")))
+
+    found = saved(nearest(saved(with_keys(usable(vectors), 1)), with_keys(usable(queries), probes)))
+    # Far from all others, or among few vectors, the buckets may hold too few.
+    served = found.groupBy("query_id").count().where(F.col("count") >= count)
+    short = saved(usable(queries).join(served, F.col("id") == F.col("query_id"), "left_anti"))
+    if not short.isEmpty():
+        size = F.octet_length("unit").alias("key")
+        rest = nearest(usable(vectors).select("*", size), short.select("*", size))
+        found = found.join(short, found["query_id"] == short["id"], "left_anti").union(rest)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))

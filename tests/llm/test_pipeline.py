@@ -16,11 +16,11 @@ def made_documents():
     rows = [(i, " ".join(rng.choice(GERMAN if i % 3 else ENGLISH) for _ in range(60)),
              ("de" if i % 3 else "en") if i % 7 else None, f"s{i % 4}", 1, "clash") for i in range(120)]
     copy = rows[4][1]
-    # A made-up credential.
+    # A made-up credential.  Two rows have no id, one of them a text of its own.
     rows += [(200, copy, "de", "s1", 1, None), (201, copy + " ende", "de", None, 1, None),
              (202, rows[0][1] + ' token = "abcd1234efgh5678"', "en", "s1", 1, None)]
     return rows + [(203, None, "en", "s1", None, None), (204, "", None, None, 0, None), (205, "12 34", "en", "s1", 5, None),
-                   rows[7]]
+                   rows[7], (None, " ".join(reversed(rows[5][1].split())), "de", "s1", 1, None), (None, copy, "de", "s1", 1, None)]
 
 
 def test_stages_follow_one_another(spark, tmp_path):

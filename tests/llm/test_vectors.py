@@ -73,6 +73,11 @@ def test_nearest_vectors_rank_by_exact_cosine(spark):
 def test_nearest_among_few(spark):
     rows = [(0, [1.0, 0.0], 1, None), (1, [0.0, 1.0], 1, None), (1, [0.0, 1.0], 1, None), (2, [1.0, 1.0, 1.0], 1, None)]
     table = spark.createDataFrame(rows, VECTORS)
-    got = nearest_vectors(table, table.where("vec_id = 0"), probes=81).collect()
-    assert all((r.query_id, r.vec_id, r["rank"], r.score) == (0, 1, 1, 0.0) for r in got) and len(got) <= 1
+    got = nearest_vectors(table, table.where("vec_id = 0")).collect()
+    assert [(r.query_id, r.vec_id, r["rank"], r.score) for r in got] == [(0, 1, 1, 0.0)]
+    # Few probes find little; the rest comes from a comparison with all.
+    vectors, _ = made_vectors()
+    table = spark.createDataFrame(vectors, VECTORS)
+    got = nearest_vectors(table, table.where("vec_id % 10 = 0"), tables=1, hashes=6, probes=1, block_rows=50)
+    assert got.groupBy("query_id").count().where("count != 5").isEmpty() and not got.isEmpty()
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
