@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crankset.session import saved
 from crankset.sources.tables import Tables
 from crankset.streaming.ticks import kept_ticks
 
@@ -16,8 +17,8 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
     Ticks are reduced to one row per symbol and day before anything is ordered.
     """
     day = F.floor(F.unix_seconds("event_time") / 86400).cast("int")
-    traded = ticks.groupBy("symbol", day.alias("day")) \
-        .agg(F.max(F.struct("event_time", "msg_id", "price")).alias("last")).select("symbol", "day", "last.price")
+    traded = saved(ticks.groupBy("symbol", day.alias("day"))
+                   .agg(F.max(F.struct("event_time", "msg_id", "price")).alias("last")).select("symbol", "day", "last.price"))
     end = traded.agg(F.max("day").alias("end"))
     days = traded.groupBy("symbol").agg(F.min("day").alias("start")).crossJoin(F.broadcast(end)) \
         .select("symbol", F.explode(F.sequence("start", "end")).alias("day"))
@@ -40,7 +41,7 @@ def symbol_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     It is null where one of the two never changes its return.  The pairs grow with
     the number of listed symbols and days, not with the ticks.
     """
-    returns = daily_returns(daily_closes(kept_ticks(Tables(spark, data_dir).price_ticks)))
+    returns = saved(daily_returns(daily_closes(kept_ticks(Tables(spark, data_dir).price_ticks))))
     a = returns.toDF("symbol_a", "day", "a")
     b = returns.toDF("symbol_b", "day", "b")
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crankset.operators.mutations import write_snapshot
@@ -68,44 +68,57 @@ WHERE need.upto - need.n < spare.upto AND spare.upto - spare.n < need.upto
 
 HISTORY_WEEKS = 8
 FORECAST_WEEKS = 4
+YEAR = dt.timedelta(weeks=52)
+# Added to each week's total of a year ago, so that the season of small tables counts less.
+SEASON_UNITS = 200
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2018-12-03") -> DataFrame:
     """Units that each store should sell of each category in the four weeks from
     the Monday ``cutoff`` on, next to what it sold.
 
-    The forecast is the median of the last eight weeks, weeks without sales counting
-    as 0.  Promotion days hardly move a median, and it has the least absolute error
-    of all constants.  Only orders of these twelve weeks are read with their lines.
+    The forecast is the median of the last eight weeks, each as a share of what all
+    stores sold in that week a year ago, times the same figure for the week to come.
+    So it follows the season, and promotion days hardly move it.  Weeks without sales
+    count as 0.  Only orders of these twelve weeks of both years are read with their
+    lines.
     """
     t = Tables(spark, data_dir)
-    first = dt.date.fromisoformat(cutoff) - dt.timedelta(weeks=HISTORY_WEEKS)
-    last = dt.date.fromisoformat(cutoff) + dt.timedelta(weeks=FORECAST_WEEKS)
-    orders = t.shop_orders.where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(last))) \
+    start = dt.date.fromisoformat(cutoff)
+    first, last = start - dt.timedelta(weeks=HISTORY_WEEKS), start + dt.timedelta(weeks=FORECAST_WEEKS)
+
+    def between(begin: dt.date, end: dt.date) -> Column:
+        return (F.col("order_date") >= F.lit(begin)) & (F.col("order_date") < F.lit(end))
+
+    orders = t.shop_orders.where(between(first, last) | between(first - YEAR, last - YEAR)) \
         .select("order_id", "store_id", F.trunc("order_date", "week").alias("week"))
-    sold = t.order_lines.where("quantity > 0").select("order_id", "item_id", "product_id", "quantity") \
-        .join(orders, "order_id").dropDuplicates(["order_id", "item_id"]) \
-        .join(t.products.select("product_id", "category_id"), "product_id") \
-        .groupBy("store_id", "category_id", "week").agg(F.sum("quantity").alias("units"))
-    weeks = F.explode(F.sequence(F.lit(first), F.lit(last - dt.timedelta(weeks=1)), F.expr("interval 7 days")))
-    grid = t.stores.select("store_id").crossJoin(t.categories.select("category_id")).select("*", weeks.alias("week"))
-    known = saved(grid.join(sold, ["store_id", "category_id", "week"], "left").fillna(0, ["units"]))
-    start = F.lit(cutoff).cast("date")
-    forecast = known.where(F.col("week") < start).groupBy("store_id", "category_id") \
-        .agg(F.median("units").alias("forecast_units"))
-    return known.where(F.col("week") >= start).join(forecast, ["store_id", "category_id"]) \
-        .select("store_id", "category_id", "week", "forecast_units", F.col("units").alias("actual_units"))
+    sold = saved(t.order_lines.where("quantity > 0").select("order_id", "item_id", "product_id", "quantity")
+                 .join(orders, "order_id").dropDuplicates(["order_id", "item_id"])
+                 .join(t.products.select("product_id", "category_id"), "product_id")
+                 .groupBy("store_id", "category_id", "week").agg(F.sum("quantity").alias("units")))
+    weeks = spark.range(HISTORY_WEEKS + FORECAST_WEEKS).select(F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias("week"))
+    year_ago = sold.groupBy(F.date_add("week", YEAR.days).alias("week")).agg(F.sum("units").alias("season"))
+    season = weeks.join(year_ago, "week", "left") \
+        .select("week", (F.coalesce("season", F.lit(0)) + SEASON_UNITS).alias("season"))
+    known = t.stores.select("store_id").crossJoin(t.categories.select("category_id")).crossJoin(season) \
+        .join(sold, ["store_id", "category_id", "week"], "left").fillna(0, ["units"])
+    level = known.where(F.col("week") < F.lit(start)).groupBy("store_id", "category_id") \
+        .agg(F.median(F.col("units") / F.col("season")).alias("level"))
+    return known.where(F.col("week") >= F.lit(start)).join(level, ["store_id", "category_id"]) \
+        .select("store_id", "category_id", "week", (F.col("level") * F.col("season")).alias("forecast_units"),
+                F.col("units").alias("actual_units"))
 
 
 WEEKLY_DEMAND_FORECAST_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_lines WHERE quantity > 0),
 sold AS (SELECT o.store_id, p.category_id, CAST(date_trunc('week', o.order_date) AS DATE) AS week, SUM(l.quantity) AS units
          FROM l JOIN shop_orders o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id GROUP BY ALL),
-grid AS (SELECT store_id, category_id, CAST(w AS DATE) AS week FROM stores, categories,
-         generate_series(DATE '2018-10-08', DATE '2018-12-24', INTERVAL 7 DAY) g(w)),
-known AS (SELECT g.*, CAST(COALESCE(s.units, 0) AS BIGINT) AS units FROM grid g
-          LEFT JOIN sold s ON s.store_id = g.store_id AND s.category_id = g.category_id AND s.week = g.week),
-f AS (SELECT store_id, category_id, median(units) AS forecast_units FROM known WHERE week < DATE '2018-12-03' GROUP BY ALL)
-SELECT k.store_id, k.category_id, k.week, CAST(f.forecast_units AS DOUBLE) AS forecast_units, k.units AS actual_units
+season AS (SELECT CAST(w AS DATE) AS week, 200 + COALESCE((SELECT SUM(units) FROM sold WHERE sold.week = w - INTERVAL 364 DAY), 0) AS n
+           FROM generate_series(DATE '2018-10-08', DATE '2018-12-24', INTERVAL 7 DAY) g(w)),
+known AS (SELECT st.store_id, c.category_id, g.week, g.n, CAST(COALESCE(s.units, 0) AS BIGINT) AS units
+          FROM stores st CROSS JOIN categories c CROSS JOIN season g
+          LEFT JOIN sold s ON s.store_id = st.store_id AND s.category_id = c.category_id AND s.week = g.week),
+f AS (SELECT store_id, category_id, median(units / n) AS level FROM known WHERE week < DATE '2018-12-03' GROUP BY ALL)
+SELECT k.store_id, k.category_id, k.week, CAST(f.level * k.n AS DOUBLE) AS forecast_units, k.units AS actual_units
 FROM known k JOIN f ON f.store_id = k.store_id AND f.category_id = k.category_id WHERE k.week >= DATE '2018-12-03'
 """

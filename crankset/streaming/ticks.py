@@ -51,9 +51,12 @@ def first_copies(valid: DataFrame) -> DataFrame:
 
 
 def kept_ticks(raw: DataFrame) -> DataFrame:
-    """Batch form of the ingest: valid, first copy of every body."""
-    valid = typed_ticks(raw).where(F.col("reason").isNull())
-    return first_copies(valid).select(*KEPT_COLUMNS)
+    """Batch form of the ingest: valid, first copy of every body.
+
+    The body alone decides what is valid, so copies go before anything is parsed.
+    """
+    first = raw.groupBy("body").agg(F.min(F.struct("msg_id", "arrived_at")).alias("f")).select("f.*", "body")
+    return typed_ticks(first).where(F.col("reason").isNull()).select(*KEPT_COLUMNS)
 
 
 def _has_rows(spark: SparkSession, path: str, condition) -> bool:
