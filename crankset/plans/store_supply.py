@@ -1,4 +1,4 @@
-"""What stores need next: stock from other stores, and expected sales."""
+"""What stores need next: stock from other stores, expected sales, and purchases."""
 
 from __future__ import annotations
 
@@ -122,3 +122,86 @@ f AS (SELECT store_id, category_id, median(units / n) AS level FROM known WHERE
 SELECT k.store_id, k.category_id, k.week, CAST(f.level * k.n AS DOUBLE) AS forecast_units, k.units AS actual_units
 FROM known k JOIN f ON f.store_id = k.store_id AND f.category_id = k.category_id WHERE k.week >= DATE '2018-12-03'
 """
+
+DEMAND_WEEKS = 26
+
+
+def reorder_levels(lines: DataFrame, lead_weeks: int = 2, review_weeks: int = 1, safety: float = 1.65) -> DataFrame:
+    """When to reorder and up to which stock, per store and product, and the units
+    promised to open orders.
+
+    ``lines`` is as from ``demand_lines``.  The reorder point covers the mean demand
+    until a delivery comes, plus ``safety`` standard deviations of it; the target also
+    covers the time to the next review.  Weeks without sales count as 0, and products
+    without any are left out.
+    """
+    n = DEMAND_WEEKS
+    weekly = lines.groupBy("store_id", "product_id", "weeks_ago").agg(
+        F.sum(F.when(F.col("weeks_ago").isNotNull(), F.col("quantity"))).alias("units"),
+        F.sum(F.when(F.col("open"), F.col("quantity"))).alias("promised"))
+    demand = weekly.groupBy("store_id", "product_id").agg(
+        F.sum("units").alias("units"), F.sum(F.col("units") * F.col("units")).alias("squares"),
+        F.coalesce(F.sum("promised"), F.lit(0)).alias("promised")).where("units > 0")
+
+    def covered(weeks: int) -> Column:
+        spread = F.sqrt((F.col("squares") * n - F.col("units") * F.col("units")) * weeks / float(n * (n - 1)))
+        return F.ceil(F.col("units") * weeks / float(n) + spread * safety)
+
+    return demand.select("store_id", "product_id", (F.col("units") / float(n)).alias("weekly_units"), "promised",
+                         covered(lead_weeks).alias("reorder_point"), covered(lead_weeks + review_weeks).alias("target"))
+
+
+def demand_lines(t: Tables, until: dt.date | None) -> DataFrame:
+    """Order lines by store, with ``weeks_ago`` (0 is the week up to ``until``; null
+    outside of ``DEMAND_WEEKS`` weeks) and ``open``, whether they are yet to be shipped.
+
+    Only recent and open orders are joined, so the lines are read and shuffled once.
+    """
+    day = F.lit(until).cast("date")
+    recent = (F.col("order_date") > F.date_sub(day, DEMAND_WEEKS * 7)) & (F.col("order_date") <= day)
+    still_open = F.col("order_status").isin(1, 2)
+    orders = t.shop_orders.where("order_status <> 3").where(recent | still_open).select(
+        "order_id", "store_id", still_open.alias("open"),
+        F.when(recent, F.floor(F.datediff(day, "order_date") / 7)).alias("weeks_ago"))
+    return t.order_lines.where("quantity > 0").select("order_id", "item_id", "product_id", "quantity") \
+        .join(orders, "order_id").dropDuplicates(["order_id", "item_id"])
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store should buy now: products whose free stock is at or under their
+    reorder point, and the units that bring them to their target.
+
+    Free stock is what open orders leave of it, and negative where they are short.
+    Products that sold nothing for half a year, or that left the catalogue, are not
+    bought.
+    """
+    t = Tables(spark, data_dir)
+    levels = reorder_levels(demand_lines(t, t.shop_orders.agg(F.max("order_date")).first()[0]))
+    key = ["store_id", "product_id"]
+    stock = F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0))
+    return (levels.join(t.products.select("product_id"), "product_id", "left_semi")
+            .join(t.stocks.select(*key, "quantity"), key, "left").withColumn("free_stock", stock - F.col("promised"))
+            .where("free_stock <= reorder_point and target > free_stock")
+            .select(*key, "weekly_units", "free_stock", "reorder_point",
+                    (F.col("target") - F.col("free_stock")).alias("order_units")))
+
+
+REPLENISHMENT_PLAN_SQL = """
+WITH l AS (SELECT o.store_id, o.order_date, o.order_status, l.product_id, l.quantity
+           FROM (SELECT DISTINCT * FROM order_lines WHERE quantity > 0) l JOIN shop_orders o ON o.order_id = l.order_id),
+w AS (SELECT store_id, product_id, (e.last - order_date) // 7 AS week, SUM(quantity) AS units
+      FROM l, (SELECT MAX(order_date) AS last FROM shop_orders) e
+      WHERE order_status <> 3 AND e.last - order_date < 182 GROUP BY ALL),
+d AS (SELECT store_id, product_id, CAST(SUM(units) AS DOUBLE) AS s, CAST(SUM(units * units) AS DOUBLE) AS q FROM w GROUP BY ALL),
+levels AS (SELECT store_id, product_id, s / 26 AS weekly_units,
+                  CEIL(s * 2 / 26 + sqrt((q * 26 - s * s) * 2 / 650) * CAST(1.65 AS DOUBLE)) AS reorder_point,
+                  CEIL(s * 3 / 26 + sqrt((q * 26 - s * s) * 3 / 650) * CAST(1.65 AS DOUBLE)) AS target FROM d),
+p AS (SELECT store_id, product_id, SUM(quantity) AS units FROM l WHERE order_status IN (1, 2) GROUP BY ALL),
+f AS (SELECT v.*, GREATEST(COALESCE(s.quantity, 0), 0) - COALESCE(p.units, 0) AS free_stock FROM levels v
+      LEFT JOIN stocks s ON s.store_id = v.store_id AND s.product_id = v.product_id
+      LEFT JOIN p ON p.store_id = v.store_id AND p.product_id = v.product_id
+      WHERE v.product_id IN (SELECT product_id FROM products))
+SELECT store_id, product_id, weekly_units, CAST(free_stock AS BIGINT) AS free_stock,
+       CAST(reorder_point AS BIGINT) AS reorder_point, CAST(target - free_stock AS BIGINT) AS order_units
+FROM f WHERE free_stock <= reorder_point AND target > free_stock
+"""
