@@ -3,7 +3,8 @@
 Where Spark has a one-call primitive (``join``, ``union``, ``intersect``,
 ``rollup`` ...) the jobs call it directly; the helpers here exist because the
 SQL meaning needs care: null-aware ``NOT IN``, ``> ALL`` with its
-three-valued logic, ``TOP n PERCENT`` and paging.
+three-valued logic, ``TOP n PERCENT`` and paging.  ``dealt_by`` keeps the tasks
+of joins on large tables small.
 """
 
 from __future__ import annotations
@@ -38,6 +39,19 @@ def top_percent(df: DataFrame, order: Sequence[Column], pct: float) -> DataFrame
     return df.orderBy(*order).limit(keep)
 
 
+def dealt_by(df: DataFrame, column: str, rows: int, rows_per_task: int = 1_000_000) -> DataFrame:
+    """``df`` dealt to tasks by ``column``, for joins, groups and repeats on it.
+
+    ``rows`` says how many there are, about.  What the session's shuffle partitions
+    cannot take with ``rows_per_task`` each gets more of them, so the memory of a task
+    does not grow with the table.
+    """
+    tasks = math.ceil(rows / rows_per_task)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(column)
+    return df.repartition(tasks, column)
+
+
 def not_in(df: DataFrame, column: str, sub: DataFrame, sub_column: str) -> DataFrame:
     """``column NOT IN (SELECT sub_column FROM sub)`` with nulls removed from the
     subquery first, so one null never empties the result.

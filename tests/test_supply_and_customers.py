@@ -55,6 +55,15 @@ def test_forecast_knows_nothing_of_later_orders(spark, sf_dir):
     assert early.count() == 25 * 12 and early.where("forecast_units is null or forecast_units < 0").isEmpty()
 
 
+def test_many_lines_are_joined_in_many_tasks(spark):
+    lines = spark.range(20_000).selectExpr("id div 4 as order_id", "cast(id % 4 as int) as item_id", "1 as product_id",
+                                           "cast(id % 2 as int) as quantity")
+    orders = spark.range(4_000).selectExpr("id as order_id", "7 as store_id")
+    got = ss.lines_of(orders, lines.union(lines), rows_per_task=1_000)
+    tasks = got.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 8_000 and len(tasks) > 30 and max(r["count"] for r in tasks) < 1_000
+
+
 def test_scores_of_equal_and_single_customers(spark):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate([7, 7, -3, 10 ** 12, 7, 8, 9, 9, 9, 50])], "id int, v long")
     got = {r.id: r.score for r in cd.scored(rows, {"score": F.col("v")}, chunk_width=4).collect()}
