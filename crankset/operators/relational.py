@@ -39,8 +39,8 @@ def top_percent(df: DataFrame, order: Sequence[Column], pct: float) -> DataFrame
     return df.orderBy(*order).limit(keep)
 
 
-def dealt_by(df: DataFrame, column: str, rows: int, rows_per_task: int = 1_000_000) -> DataFrame:
-    """``df`` dealt to tasks by ``column``, for joins, groups and repeats on it.
+def dealt_by(df: DataFrame, columns: Sequence[str], rows: int, rows_per_task: int = 1_000_000) -> DataFrame:
+    """``df`` dealt to tasks by ``columns``, for joins, groups and repeats on them.
 
     ``rows`` says how many there are, about.  What the session's shuffle partitions
     cannot take with ``rows_per_task`` each gets more of them, so the memory of a task
@@ -48,8 +48,8 @@ def dealt_by(df: DataFrame, column: str, rows: int, rows_per_task: int = 1_000_0
     """
     tasks = math.ceil(rows / rows_per_task)
     if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(column)
-    return df.repartition(tasks, column)
+        return df.repartition(*columns)
+    return df.repartition(tasks, *columns)
 
 
 def not_in(df: DataFrame, column: str, sub: DataFrame, sub_column: str) -> DataFrame:

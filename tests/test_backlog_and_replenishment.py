@@ -45,6 +45,15 @@ def test_reorder_levels_of_steady_and_rare_demand(spark):
     assert got[2].reorder_point == 14  # 2 expected, and 1.65 standard deviations of 26 ** 0.5 * 2 ** 0.5
 
 
+def test_demand_is_joined_in_many_tasks(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    until = dt.date(2018, 12, 31)
+    few, many = (store_supply.demand_lines(t, until, rows) for rows in (10 ** 6, 1_000))
+    tasks = many.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 40 and max(r["count"] for r in tasks) < 1_000
+    assert sum(r["count"] for r in tasks) == few.count()
+
+
 def test_reorder_points_cover_the_weeks_that_followed(spark):
     t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     levels = store_supply.reorder_levels(store_supply.demand_lines(t, dt.date(2018, 10, 14)))
